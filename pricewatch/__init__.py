@@ -17,3 +17,17 @@ Modules:
 """
 
 KEY = ("market", "good_id")
+
+
+def _ship_with_udfs() -> None:
+    # Python UDFs and state functions reference helpers in this package.
+    # Pickling the package by value sends those helpers with each UDF, so
+    # executors need no installed copy of it.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_udfs()

@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricewatch.operators import alerts as A
 from pricewatch.operators import changes as C
+from pricewatch.operators import extract as X
 from pricewatch.operators import history as H
+from pricewatch.operators import responses as R
+from pricewatch.operators import snapshot as N
+from pricewatch.operators import subscriptions as U
 from pricewatch.operators.runs import in_run
 from pricewatch.session import configure
 from pricewatch.sources.tables import Tables
@@ -144,3 +148,115 @@ def price_alerts(spark, tables_dir):
     t = _tables(spark, tables_dir)
     return A.price_alerts(_run_changes(t), A.run_info(t.poll_runs, t.markets)).select(
         "market", "run_id", "chat_id", "good_id", "price_to", "silent", "text", "payload")
+
+
+
+# -- saved searches --------------------------------------------------------
+
+def _scanned(t: Tables) -> DataFrame:
+    return U.scan_request_files(t.request_files, t.markets)
+
+
+def scan_request_files(spark, tables_dir):
+    """Saved-search files a run reads, each flattened to one line."""
+    return _scanned(_tables(spark, tables_dir))
+
+
+def validate_requests(spark, tables_dir):
+    """Usability status of every saved-search file a run reads."""
+    return U.validate_requests(_scanned(_tables(spark, tables_dir))).select("path", "market", "status")
+
+
+def find_json_key(spark, tables_dir):
+    """Each parseable file's chosen chatId (top level first, else first in the document)."""
+    return U.find_json_key(_scanned(_tables(spark, tables_dir)))
+
+
+def parse_subscriptions(spark, tables_dir):
+    """Subscriber and canonical request of each active file."""
+    return U.parse_subscriptions(U.validate_requests(_scanned(_tables(spark, tables_dir))))
+
+
+def distinct_subscriptions(spark, tables_dir):
+    """Distinct (market, chat, request) with the number of files behind each."""
+    parsed = U.parse_subscriptions(U.validate_requests(_scanned(_tables(spark, tables_dir))))
+    return U.distinct_subscriptions(parsed)
+
+
+def load_subscriptions(spark, tables_dir):
+    """The distinct subscriptions table (unusable files are set aside)."""
+    t = _tables(spark, tables_dir)
+    return U.load_subscriptions(t.request_files, t.markets)[0]
+
+
+def request_status_counts(spark, tables_dir):
+    """Saved-search files per market and status, skipped files included."""
+    t = _tables(spark, tables_dir)
+    return U.request_status_counts(t.request_files, t.markets)
+
+
+# -- captured answers ------------------------------------------------------
+
+def canonical_request(spark, tables_dir):
+    """Canonical form of each distinct captured request."""
+    return R.canonical_requests(_tables(spark, tables_dir).responses)
+
+
+def successful_responses(spark, tables_dir):
+    """Captured answers with a 2xx status."""
+    return X.successful_responses(_tables(spark, tables_dir).responses)
+
+
+def response_errors(spark, tables_dir):
+    """Captured answers that yield no goods, with the reason."""
+    t = _tables(spark, tables_dir)
+    return X.response_errors(t.responses, t.markets)
+
+
+def ingest_responses(spark, tables_dir):
+    """One successful answer per market, run and canonical request."""
+    return R.ingest_responses(_tables(spark, tables_dir).responses)
+
+
+def extract_items(spark, tables_dir):
+    """Hits of answers in the items layout."""
+    t = _tables(spark, tables_dir)
+    return X.extract_goods(t.responses, t.markets, layouts=["items"])
+
+
+def extract_products(spark, tables_dir):
+    """Hits of answers in the products layout."""
+    t = _tables(spark, tables_dir)
+    return X.extract_goods(t.responses, t.markets, layouts=["products"])
+
+
+def extract_goods(spark, tables_dir):
+    """Hits of every successful answer, each with its market's layout."""
+    t = _tables(spark, tables_dir)
+    return X.extract_goods(t.responses, t.markets)
+
+
+def attach_subscribers(spark, tables_dir):
+    """Each run's chosen answer paired with every chat subscribed to its search."""
+    t = _tables(spark, tables_dir)
+    subs = U.load_subscriptions(t.request_files, t.markets)[0]
+    return N.attach_subscribers(R.ingest_responses(t.responses), subs)
+
+
+def flatten_goods(spark, tables_dir):
+    """Subscribers' hits of every run, unpriced ones included."""
+    t = _tables(spark, tables_dir)
+    subs = U.load_subscriptions(t.request_files, t.markets)[0]
+    return N.flatten_goods(R.ingest_responses(t.responses), subs, t.markets)
+
+
+def _answer_hits(t: Tables, run=None) -> DataFrame:
+    """Subscribers' hits (any price) of one run per market, from the captured answers."""
+    subs = U.load_subscriptions(t.request_files, t.markets)[0]
+    answers = R.ingest_responses(in_run(t.responses, run))
+    return N.flatten_goods(answers, subs, t.markets)
+
+
+def run_snapshot(spark, tables_dir):
+    """Priced hits of each market's latest captured run."""
+    return N.priced_hits(_answer_hits(_tables(spark, tables_dir)))
