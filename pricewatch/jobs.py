@@ -15,11 +15,17 @@ from pricewatch.operators import alerts as A
 from pricewatch.operators import changes as C
 from pricewatch.operators import extract as X
 from pricewatch.operators import history as H
+from pricewatch.operators import replay as P
+from pricewatch.operators import reports as Q
 from pricewatch.operators import responses as R
 from pricewatch.operators import snapshot as N
 from pricewatch.operators import subscriptions as U
 from pricewatch.operators.runs import in_run
-from pricewatch.session import configure
+from pricewatch.plans import replay as PR
+from pricewatch.plans.monitor import MonitorRun, record_rows
+from pricewatch.session import configure, fresh_dir
+from pricewatch.sources import outbox as O
+from pricewatch.sources.history_store import HistoryStore
 from pricewatch.sources.tables import Tables
 
 
@@ -260,3 +266,158 @@ def _answer_hits(t: Tables, run=None) -> DataFrame:
 def run_snapshot(spark, tables_dir):
     """Priced hits of each market's latest captured run."""
     return N.priced_hits(_answer_hits(_tables(spark, tables_dir)))
+
+
+# -- run reports -----------------------------------------------------------
+
+def new_goods(spark, tables_dir):
+    """Goods the latest run reports for the first time."""
+    return Q.new_goods(_run_changes(_tables(spark, tables_dir)))
+
+
+def repeated_chat_goods(spark, tables_dir):
+    """Chat and good pairs hit more than once in the latest run."""
+    return Q.repeated_chat_goods(_run_hits(_tables(spark, tables_dir)))
+
+
+def shared_goods(spark, tables_dir):
+    """Priced goods of the latest run seen by several chats."""
+    return Q.shared_goods(_run_hits(_tables(spark, tables_dir)))
+
+
+def top_price_drops(spark, tables_dir):
+    """The twenty largest percentage falls of the latest run per market."""
+    return Q.top_price_drops(_run_changes(_tables(spark, tables_dir)), 20)
+
+
+def silent_bargains(spark, tables_dir):
+    """Unchanged prices well below average in the latest run, which never alert."""
+    t = _tables(spark, tables_dir)
+    return Q.silent_bargains(C.price_deltas(C.compare_prices(_run_hits(t), t.price_history, "full")))
+
+
+def _outbox_rows(t: Tables) -> DataFrame:
+    return O.outbox_rows(A.price_alerts(_run_changes(t), A.run_info(t.poll_runs, t.markets)))
+
+
+def alerts_per_chat(spark, tables_dir):
+    """Messages each chat gets from the latest run, with its silent flag."""
+    return Q.alerts_per_chat(_outbox_rows(_tables(spark, tables_dir)))
+
+
+def history_rows(spark, tables_dir):
+    """The latest run's changes shaped as history rows with the run's local stamp."""
+    from pricewatch.plans.monitor import history_rows as rows
+    t = _tables(spark, tables_dir)
+    return rows(_run_changes(t), A.run_info(t.poll_runs, t.markets)).select(
+        "market", "good_id", "title", "price_from", "url", "load_date", "load_time")
+
+
+def run_summary(spark, tables_dir):
+    """One monitoring line per market for the latest run."""
+    t = _tables(spark, tables_dir)
+    hits = _run_hits(t)
+    changes = C.price_changes(hits, t.price_history)
+    alerts = A.price_alerts(changes, A.run_info(t.poll_runs, t.markets))
+    outbox = O.outbox_rows(alerts)
+    perc = F.col("price_diff_perc")
+    ch = changes.groupBy("market").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count(F.when(F.col("price_from").isNull(), 1)).alias("new_goods"),
+        F.count(F.when(perc >= 5, 1)).alias("falls"),
+        F.count(F.when(perc <= -5, 1)).alias("rises"))
+    al = alerts.groupBy("market").agg(F.count(F.lit(1)).alias("alerts"))
+    ob = outbox.groupBy("market").agg(F.count(F.lit(1)).alias("outbox"))
+    counts = C.run_counts(hits, t.price_history)
+    out = counts.join(ch, "market", "left").join(al, "market", "left").join(ob, "market", "left")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return out.select("market", "run_id", F.col("new_rows").alias("hits"), z("changes"),
+                      z("new_goods"), z("falls"), z("rises"), z("alerts"), z("outbox"))
+
+
+# -- store and outbox writes -----------------------------------------------
+
+def record_history(spark, tables_dir):
+    """Append the latest run's rows to a store over the history; return the rows it stores."""
+    t = _tables(spark, tables_dir)
+    store = HistoryStore(spark, fresh_dir(spark, "history"),
+                         read_paths=[f"{tables_dir.rstrip('/')}/price_history.parquet"])
+    rows = record_rows(_run_changes(t), A.run_info(t.poll_runs, t.markets))
+    store.append_new(rows)
+    return rows
+
+
+def write_outbox(spark, tables_dir):
+    """Write the latest run's outbox partition and read it back."""
+    t = _tables(spark, tables_dir)
+    path = fresh_dir(spark, "outbox")
+    O.write_outbox(_outbox_rows(t), path)
+    return spark.read.parquet(path).select(*O.OUTBOX_COLUMNS)
+
+
+def monitor_run(spark, tables_dir):
+    """One whole polling run at level 0 (changes only) for each market's latest run."""
+    t = _tables(spark, tables_dir)
+    store = HistoryStore(spark, fresh_dir(spark, "history"),
+                         read_paths=[f"{tables_dir.rstrip('/')}/price_history.parquet"])
+    job = MonitorRun(spark, store, fresh_dir(spark, "runs"), fresh_dir(spark, "outbox"))
+    return job.run(t.markets, t.poll_runs, t.request_files, t.responses, level=0)
+
+
+# -- archive replays -------------------------------------------------------
+
+def replay_runs(spark, tables_dir):
+    """The change log of polling every archived run in order from an empty store."""
+    return P.replay_runs(_tables(spark, tables_dir).observations)
+
+
+def replay_alerts(spark, tables_dir):
+    """Backtest: chats that would have been alerted, per run and good."""
+    return P.replay_alerts(_tables(spark, tables_dir).observations)
+
+
+def daily_change_counts(spark, tables_dir):
+    """Daily counts of logged changes, new goods, falls and rises per market."""
+    return P.daily_change_counts(P.replay_runs(_tables(spark, tables_dir).observations))
+
+
+def approx_move_quantiles(spark, tables_dir):
+    """Approximate quantiles of recorded percentage moves per market."""
+    return P.approx_move_quantiles(P.replay_runs(_tables(spark, tables_dir).observations))
+
+
+def late_observations(spark, tables_dir):
+    """Observations that arrived after a later run of the same good."""
+    return P.late_observations(_tables(spark, tables_dir).observations)
+
+
+def backfill_history(spark, tables_dir):
+    """Rebuild a history store from the archive and read it back."""
+    t = _tables(spark, tables_dir)
+    return PR.backfill_history(t.observations, fresh_dir(spark, "backfill"))
+
+
+def loop_replay_runs(spark, tables_dir):
+    """Poll every archived run in order against a store that starts empty."""
+    t = _tables(spark, tables_dir)
+    return PR.loop_replay_runs(spark, t.observations, fresh_dir(spark, "loop"))
+
+
+def history_quality(spark, tables_dir):
+    """Per market health of the history store."""
+    return Q.history_quality(_tables(spark, tables_dir).price_history)
+
+
+def top_watched_goods(spark, tables_dir):
+    """The twenty goods per market followed by the most chats across the archive."""
+    return Q.top_watched_goods(_tables(spark, tables_dir).observations, 20)
+
+
+def approx_distinct_goods(spark, tables_dir):
+    """Approximate distinct priced goods per market and run."""
+    return Q.approx_distinct_goods(_tables(spark, tables_dir).observations)
+
+
+def approx_chat_reach(spark, tables_dir):
+    """Approximate distinct chats that saw each good across the archive."""
+    return Q.approx_chat_reach(_tables(spark, tables_dir).observations)

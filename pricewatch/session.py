@@ -32,6 +32,10 @@ def configure(spark: SparkSession) -> SparkSession:
     for k, v in REQUIRED_CONF.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base and not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return spark
 
 
