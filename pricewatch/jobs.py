@@ -421,3 +421,39 @@ def approx_distinct_goods(spark, tables_dir):
 def approx_chat_reach(spark, tables_dir):
     """Approximate distinct chats that saw each good across the archive."""
     return Q.approx_chat_reach(_tables(spark, tables_dir).observations)
+
+
+# -- streams ---------------------------------------------------------------
+
+def _table_file(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_price_changes(spark, tables_dir):
+    """The replay change log produced incrementally from the observation stream."""
+    from pricewatch.streaming.changes import StreamingChangeLog, observation_stream
+    _tables(spark, tables_dir)
+    job = StreamingChangeLog(spark, fresh_dir(spark, "stream_changes"))
+    job.run_available(observation_stream(spark, _table_file(tables_dir, "observations")))
+    return job.change_log()
+
+
+def stream_alerts(spark, tables_dir):
+    """Backtest alerts produced incrementally from the streaming change log."""
+    from pricewatch.streaming.changes import StreamingChangeLog, observation_stream
+    _tables(spark, tables_dir)
+    job = StreamingChangeLog(spark, fresh_dir(spark, "stream_alerts"))
+    job.run_available(observation_stream(spark, _table_file(tables_dir, "observations")), alerts=True)
+    return job.alert_rows()
+
+
+def stream_snapshot(spark, tables_dir):
+    """Subscribers' priced hits kept current from the stream of captured answers."""
+    from pricewatch.schemas import RESPONSES
+    from pricewatch.streaming.changes import table_stream
+    from pricewatch.streaming.snapshot import StreamingSnapshot
+    t = _tables(spark, tables_dir)
+    job = StreamingSnapshot(spark, fresh_dir(spark, "stream_snapshot"),
+                            lambda: (t.markets, t.request_files))
+    job.run_available(table_stream(spark, _table_file(tables_dir, "responses"), RESPONSES))
+    return job.rows()

@@ -92,3 +92,75 @@ def preview(changes: DataFrame, n: int = 55) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in
              ("market", "good_id", "chat_id", "url", "title", "price_to", "price_from")]
     return changes.orderBy(*order).limit(n)
+
+
+# Equivalent SQL over tables ``observations`` and ``price_history``, for tests:
+# the latest run per market, its hits, and the baselines of those hits' goods.
+RUN_HITS_SQL = """
+run_choice AS (SELECT market, max(run_id) AS run_id FROM observations GROUP BY market),
+hits AS (SELECT o.market, o.run_id, o.chat_id, o.good_id, o.title, o.price_from, o.url
+         FROM observations o JOIN run_choice r ON o.market = r.market AND o.run_id = r.run_id),
+seen AS (SELECT DISTINCT market, good_id FROM hits),
+hist AS (SELECT h.* FROM price_history h JOIN seen k ON h.market = k.market AND h.good_id = k.good_id
+         WHERE h.price_from <> 0),
+latest AS (SELECT market, good_id, title, price_from FROM (
+             SELECT market, good_id, title, price_from,
+                    row_number() OVER (PARTITION BY market, good_id
+                                       ORDER BY concat_ws(' ', load_date, load_time) DESC,
+                                                price_from ASC NULLS LAST, title ASC NULLS LAST) AS rn
+             FROM hist) t WHERE rn = 1),
+average AS (SELECT market, good_id, CAST(trunc(avg(price_from)) AS INTEGER) AS avg_price
+            FROM hist GROUP BY market, good_id),
+base AS (SELECT u.market, u.good_id, u.url, l.title, l.price_from, a.avg_price
+         FROM (SELECT DISTINCT market, good_id, url FROM hist) u
+         JOIN latest l ON u.market = l.market AND u.good_id = l.good_id
+         JOIN average a ON u.market = a.market AND u.good_id = a.good_id),
+priced_hits AS (SELECT * FROM hits WHERE price_from <> 0)
+"""
+
+PRICE_CHANGES_SQL = "WITH " + RUN_HITS_SQL + """
+SELECT s.market, s.good_id, coalesce(s.title, b.title) AS title, b.price_from,
+       s.price_from AS price_to, b.price_from - s.price_from AS price_diff_rur,
+       (CAST(100 AS DOUBLE) / b.price_from) * (b.price_from - s.price_from) AS price_diff_perc,
+       b.avg_price, b.avg_price - s.price_from AS price_diff_avg,
+       coalesce(s.url, b.url) AS url, s.chat_id
+FROM priced_hits s LEFT JOIN base b ON s.market = b.market AND s.good_id = b.good_id
+WHERE b.price_from IS NULL OR b.price_from - s.price_from <> 0
+"""
+
+COMPARE_PRICES_SQL = "WITH " + RUN_HITS_SQL + """
+SELECT coalesce(s.market, b.market) AS market, coalesce(s.good_id, b.good_id) AS good_id,
+       s.chat_id, s.title AS new_title, s.price_from AS new_price, s.url AS new_url,
+       b.title AS old_title, b.price_from AS old_price, b.url AS old_url, b.avg_price
+FROM priced_hits s FULL OUTER JOIN base b ON s.market = b.market AND s.good_id = b.good_id
+"""
+
+PRICE_DELTAS_SQL = f"""
+SELECT market, good_id, chat_id, old_price, new_price, avg_price,
+       old_price - new_price AS price_diff_rur,
+       (CAST(100 AS DOUBLE) / old_price) * (old_price - new_price) AS price_diff_perc,
+       avg_price - new_price AS price_diff_avg
+FROM ({COMPARE_PRICES_SQL}) c
+"""
+
+HISTORY_FOR_SNAPSHOT_SQL = """
+WITH run_choice AS (SELECT market, max(run_id) AS run_id FROM observations GROUP BY market),
+seen AS (SELECT DISTINCT o.market, o.good_id FROM observations o
+         JOIN run_choice r ON o.market = r.market AND o.run_id = r.run_id)
+SELECT h.good_id, h.market, h.title, h.price_from, h.url, h.load_date, h.load_time
+FROM price_history h JOIN seen s ON h.market = s.market AND h.good_id = s.good_id
+"""
+
+RUN_COUNTS_SQL = "WITH " + RUN_HITS_SQL + """
+SELECT r.market, r.run_id,
+       (SELECT count(*) FROM priced_hits h WHERE h.market = r.market) AS new_rows,
+       (SELECT count(*) FROM base b WHERE b.market = r.market) AS old_rows
+FROM run_choice r
+"""
+
+PREVIEW_SQL = f"""
+SELECT * FROM ({PRICE_CHANGES_SQL}) c
+ORDER BY market NULLS FIRST, good_id NULLS FIRST, chat_id NULLS FIRST, url NULLS FIRST,
+         title NULLS FIRST, price_to NULLS FIRST, price_from NULLS FIRST
+LIMIT 55
+"""

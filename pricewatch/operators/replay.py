@@ -134,3 +134,60 @@ def late_observations(observations: DataFrame) -> DataFrame:
     lag = (F.unix_micros("ingested_at") - F.unix_micros("_later_first")) / 1000000
     return rows.select("market", "run_id", "chat_id", "good_id", "price_from", "ingested_at",
                        F.floor(lag).cast("bigint").alias("lag_seconds"))
+
+
+# Equivalent SQL over a table ``observations``, for tests.
+REPLAY_RUNS_SQL = """
+WITH reduced AS (
+  SELECT market, good_id, run_id, price_from, title, url, load_date, load_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY market, good_id, run_id
+                                 ORDER BY price_from, title ASC NULLS LAST, url, load_date, load_time) AS rn
+    FROM observations WHERE price_from <> 0) t WHERE rn = 1),
+marked AS (SELECT *, lag(price_from) OVER (PARTITION BY market, good_id ORDER BY run_id) AS prev
+           FROM reduced),
+logged AS (SELECT * FROM marked WHERE prev IS NULL OR prev <> price_from)
+SELECT market, run_id, good_id,
+       lag(price_from) OVER (PARTITION BY market, good_id ORDER BY run_id) AS price_from,
+       price_from AS price_to,
+       CAST(trunc(avg(price_from) OVER (PARTITION BY market, good_id ORDER BY run_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS INTEGER) AS avg_price,
+       title, url, load_date, load_time
+FROM logged
+"""
+
+REPLAY_ALERTS_SQL = f"""
+WITH log AS ({REPLAY_RUNS_SQL}),
+chats AS (SELECT DISTINCT market, good_id, run_id, chat_id FROM observations WHERE price_from <> 0)
+SELECT l.market, l.run_id, c.chat_id, l.good_id, l.price_from, l.price_to, l.avg_price
+FROM log l JOIN chats c ON l.market = c.market AND l.good_id = c.good_id AND l.run_id = c.run_id
+WHERE l.price_from IS NULL
+   OR (CAST(100 AS DOUBLE) / l.price_from) * (l.price_from - l.price_to) <= -5
+   OR (CAST(100 AS DOUBLE) / l.price_from) * (l.price_from - l.price_to) >= 5
+   OR l.avg_price * CAST(0.95 AS DOUBLE) > l.price_to
+"""
+
+DAILY_CHANGE_COUNTS_SQL = f"""
+SELECT market, load_date, count(*) AS changes,
+       count(*) FILTER (WHERE price_from IS NULL) AS new_goods,
+       count(*) FILTER (WHERE price_to < price_from) AS falls,
+       count(*) FILTER (WHERE price_to > price_from) AS rises
+FROM ({REPLAY_RUNS_SQL}) l GROUP BY market, load_date
+"""
+
+BACKFILL_HISTORY_SQL = f"""
+SELECT market, good_id, title, price_to AS price_from, url, load_date, load_time
+FROM ({REPLAY_RUNS_SQL}) l
+"""
+
+LATE_OBSERVATIONS_SQL = """
+WITH first_seen AS (SELECT market, good_id, run_id, min(ingested_at) AS first_in
+                    FROM observations GROUP BY market, good_id, run_id),
+bound AS (SELECT market, good_id, run_id,
+                 min(first_in) OVER (PARTITION BY market, good_id ORDER BY run_id DESC
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_first
+          FROM first_seen)
+SELECT o.market, o.run_id, o.chat_id, o.good_id, o.price_from, o.ingested_at,
+       CAST((epoch_us(o.ingested_at) - epoch_us(b.later_first)) // 1000000 AS BIGINT) AS lag_seconds
+FROM observations o JOIN bound b ON o.market = b.market AND o.good_id = b.good_id AND o.run_id = b.run_id
+WHERE b.later_first < o.ingested_at
+"""

@@ -101,3 +101,78 @@ def approx_chat_reach(observations: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct chats that saw each priced good."""
     return (observations.filter(priced()).groupBy(*KEY)
             .agg(F.approx_count_distinct("chat_id", rsd).cast("double").alias("chats_est")))
+
+
+def _changes_sql():
+    from pricewatch.operators.changes import PRICE_CHANGES_SQL
+    return PRICE_CHANGES_SQL
+
+
+_RUN_HITS = """
+WITH run_choice AS (SELECT market, max(run_id) AS run_id FROM observations GROUP BY market),
+hits AS (SELECT o.* FROM observations o JOIN run_choice r ON o.market = r.market AND o.run_id = r.run_id
+         WHERE o.price_from <> 0)
+"""
+
+NEW_GOODS_SQL = f"""
+SELECT market, good_id, min(price_to) AS price_to, count(DISTINCT chat_id) AS chats
+FROM ({_changes_sql()}) c WHERE price_from IS NULL GROUP BY market, good_id
+"""
+
+REPEATED_CHAT_GOODS_SQL = _RUN_HITS + """
+SELECT market, chat_id, good_id, count(*) AS hits FROM hits
+GROUP BY market, chat_id, good_id HAVING count(*) > 1
+"""
+
+SHARED_GOODS_SQL = _RUN_HITS + """
+SELECT market, good_id, count(DISTINCT chat_id) AS chats FROM hits
+GROUP BY market, good_id HAVING count(DISTINCT chat_id) >= 2
+"""
+
+TOP_PRICE_DROPS_SQL = f"""
+SELECT market, CAST(rnk AS INTEGER) AS rank, good_id, price_from, price_to, price_diff_perc FROM (
+  SELECT *, row_number() OVER (PARTITION BY market ORDER BY price_diff_perc DESC, good_id) AS rnk
+  FROM (SELECT market, good_id, price_from, price_to, price_diff_perc FROM (
+          SELECT *, row_number() OVER (PARTITION BY market, good_id
+                                       ORDER BY price_diff_perc DESC, price_from DESC, price_to DESC) AS r
+          FROM ({_changes_sql()}) c WHERE price_from IS NOT NULL) t WHERE r = 1) b) x
+WHERE rnk <= 20
+"""
+
+
+def _silent_bargains_sql():
+    from pricewatch.operators.changes import PRICE_DELTAS_SQL
+    return f"""
+SELECT DISTINCT market, good_id, new_price AS price, avg_price FROM ({PRICE_DELTAS_SQL}) d
+WHERE new_price = old_price AND avg_price * CAST(0.95 AS DOUBLE) > new_price
+"""
+
+
+SILENT_BARGAINS_SQL = _silent_bargains_sql()
+
+HISTORY_QUALITY_SQL = """
+WITH c AS (SELECT market, count(*) AS n,
+                  count(*) FILTER (WHERE price_from = 0) AS zero_price,
+                  count(*) FILTER (WHERE price_from IS NULL) AS null_price,
+                  count(*) FILTER (WHERE price_from < 0) AS negative_price,
+                  count(*) FILTER (WHERE load_date IS NULL OR load_time IS NULL) AS missing_stamp
+           FROM price_history GROUP BY market),
+d AS (SELECT market, count(*) AS n FROM (SELECT DISTINCT * FROM price_history) x GROUP BY market),
+k AS (SELECT market, count(*) AS conflicts FROM (
+        SELECT market, good_id, load_date, load_time FROM price_history
+        WHERE good_id IS NOT NULL AND load_date IS NOT NULL AND load_time IS NOT NULL
+        GROUP BY market, good_id, load_date, load_time HAVING count(DISTINCT price_from) >= 2) y
+      GROUP BY market)
+SELECT c.market, c.n AS "rows", c.zero_price, c.null_price, c.negative_price,
+       c.n - d.n AS repeated_rows, coalesce(k.conflicts, 0) AS conflicts, c.missing_stamp
+FROM c JOIN d ON c.market = d.market LEFT JOIN k ON c.market = k.market
+"""
+
+TOP_WATCHED_GOODS_SQL = """
+SELECT market, CAST(rnk AS INTEGER) AS rank, good_id, chats FROM (
+  SELECT market, good_id, chats,
+         row_number() OVER (PARTITION BY market ORDER BY chats DESC, good_id) AS rnk
+  FROM (SELECT market, good_id, count(DISTINCT chat_id) AS chats FROM observations
+        WHERE price_from <> 0 GROUP BY market, good_id) g) t
+WHERE rnk <= 20
+"""

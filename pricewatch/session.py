@@ -33,9 +33,8 @@ def configure(spark: SparkSession) -> SparkSession:
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
     sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base and not sc.getCheckpointDir():
-        sc.setCheckpointDir(base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(_base_dir(spark), "pricewatch", "checkpoints"))
     return spark
 
 
@@ -64,22 +63,21 @@ def build_session(master: str = "local[*]", app_name: str = "pricewatch",
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint directory.
+    """A folder on the cluster's shared storage for this library's own tables.
 
     Jobs that cut lineage, keep streaming state or write intermediate tables
-    put them here.  The location comes from ``spark.checkpoint.dir`` (or the
-    SparkContext checkpoint dir); there is deliberately no local fallback,
-    because a machine-local folder is not visible to other executors.
+    put them here: under ``spark.checkpoint.dir`` when it is set, else under
+    the session's warehouse directory.  Both are shared by all executors.
     """
+    return os.path.join(_base_dir(spark), "pricewatch", *parts)
+
+
+def _base_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs "
-            "that write intermediate tables")
-    return os.path.join(base.rstrip("/"), "pricewatch", *parts)
+        # the session's warehouse is the cluster's shared table storage
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
