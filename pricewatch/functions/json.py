@@ -51,6 +51,32 @@ def whole_number_or(v: Column, bounds=INT32, out_type: str = "int", default: int
     return F.when(ok, d.cast(out_type)).otherwise(F.lit(default).cast(out_type))
 
 
+# Staged forms of the two readers, for projections that first compute a
+# value's kind (``schema_of_variant``), text and decimal once, then decide.
+
+def kind(v: Column) -> Column:
+    return F.schema_of_variant(v)
+
+
+def text(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
+
+
+def wide_decimal(text_col: Column) -> Column:
+    return text_col.try_cast(_WIDE_DECIMAL)
+
+
+def string_from(kind_col: Column, text_col: Column, default: str = "") -> Column:
+    return F.when(kind_col == "STRING", text_col).otherwise(F.lit(default))
+
+
+def whole_from(kind_col: Column, dec: Column, bounds=INT32, out_type: str = "int", default=0) -> Column:
+    numeric_or_text = (kind_col.isin("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+                       | kind_col.startswith("DECIMAL"))
+    ok = numeric_or_text & dec.isNotNull() & (dec == F.floor(dec)) & dec.between(bounds[0], bounds[1])
+    return F.when(ok, dec.cast(out_type)).otherwise(F.lit(default).cast(out_type))
+
+
 def array_at(v: Column, path: str) -> Column:
     """The array at ``path`` as ``array<variant>``; null if missing or not an array."""
     return F.try_variant_get(v, path, "array<variant>")

@@ -54,38 +54,55 @@ def layout_list(body: Column, layout: Column) -> Column:
     return out
 
 
-def _item_fields(e: Column) -> dict:
-    return {
-        "good_id": J.string_or(J.get(e, "$.goods.goodsId")),
-        "title": J.string_or(J.get(e, "$.goods.title")),
-        "price_from": J.whole_number_or(J.get(e, "$.priceFrom")),
-        "url": J.string_or(J.get(e, "$.goods.webUrl")),
-    }
-
-
-def _product_fields(e: Column, template: Column) -> dict:
-    good_id = F.coalesce(
-        J.whole_number_or(J.get(e, "$.id"), J.INT64, "bigint", default=None).cast("string"),
-        F.lit(""))
-    minor = J.whole_number_or(J.get(e, "$.salePriceU"))
-    return {
-        "good_id": good_id,
-        "title": F.concat(J.string_or(J.get(e, "$.brand")), F.lit(" "), J.string_or(J.get(e, "$.name"))),
-        # minor units to whole roubles, toward zero: 1 to 99 become 0
-        "price_from": ((minor - minor % 100) / 100).cast("int"),
-        "url": F.replace(template, F.lit("{id}"), good_id),
-    }
+# Variant fields of each layout: (id, title part 1, title part 2, price, url).
+ITEM_PATHS = ("$.goods.goodsId", "$.goods.title", None, "$.priceFrom", "$.goods.webUrl")
+PRODUCT_PATHS = ("$.id", "$.brand", "$.name", "$.salePriceU", None)
+_FIELDS = ("id", "t1", "t2", "p", "u")
 
 
 def explode_goods(answers: DataFrame, keep=("market", "run_id", "request")) -> DataFrame:
-    """One row per listed good of each answer (needs ``layout`` and ``product_url_template``)."""
-    e, layout = F.col("_e"), F.col("layout")
-    exploded = answers.select(*keep, "layout", "product_url_template",
-                              F.explode(layout_list(F.col("body"), layout)).alias("_e"))
-    items, products = _item_fields(e), _product_fields(e, F.col("product_url_template"))
-    fields = [F.when(layout == "items", items[c]).otherwise(products[c]).alias(c)
-              for c in ("good_id", "title", "price_from", "url")]
-    return exploded.select(*keep, *fields)
+    """One row per listed good of each answer (needs ``layout`` and ``product_url_template``).
+
+    The fields are read in stages - the element's Variant fields, then each
+    field's kind and text, then numbers as decimals - so every value is
+    computed once per element however often the final rules refer to it.
+    """
+    keep = list(keep)
+    carry = keep + ["layout", "product_url_template"]
+    e, items = F.col("_e"), F.col("layout") == "items"
+    exploded = answers.select(*carry, F.explode(layout_list(F.col("body"), F.col("layout"))).alias("_e"))
+
+    def pick(i):
+        a, b = ITEM_PATHS[i], PRODUCT_PATHS[i]
+        av = J.get(e, a) if a else F.lit(None).cast("variant")
+        bv = J.get(e, b) if b else F.lit(None).cast("variant")
+        return F.when(items, av).otherwise(bv).alias(f"_{_FIELDS[i]}")
+
+    raw = exploded.select(*carry, *[pick(i) for i in range(len(_FIELDS))])
+    typed = raw.select(*carry, *[x for f in _FIELDS for x in (
+        J.kind(F.col(f"_{f}")).alias(f"_{f}_k"), J.text(F.col(f"_{f}")).alias(f"_{f}_s"))])
+    numbers = typed.select("*", J.wide_decimal(F.col("_id_s")).alias("_id_d"),
+                           J.wide_decimal(F.col("_p_s")).alias("_p_d"))
+
+    def string(f):
+        return J.string_from(F.col(f"_{f}_k"), F.col(f"_{f}_s"))
+
+    product_id = F.coalesce(J.whole_from(F.col("_id_k"), F.col("_id_d"), J.INT64, "bigint",
+                                         default=None).cast("string"), F.lit(""))
+    staged = numbers.select(
+        *carry,
+        F.when(items, string("id")).otherwise(product_id).alias("good_id"),
+        F.when(items, string("t1")).otherwise(
+            F.concat(string("t1"), F.lit(" "), string("t2"))).alias("title"),
+        J.whole_from(F.col("_p_k"), F.col("_p_d")).alias("_price"),
+        string("u").alias("_url"))
+    # minor units to whole roubles, toward zero: 1 to 99 become 0
+    minor = F.col("_price")
+    return staged.select(
+        *keep, "good_id", "title",
+        F.when(items, minor).otherwise(((minor - minor % 100) / 100).cast("int")).alias("price_from"),
+        F.when(items, F.col("_url")).otherwise(
+            F.replace(F.col("product_url_template"), F.lit("{id}"), F.col("good_id"))).alias("url"))
 
 
 def extract_goods(responses: DataFrame, markets: DataFrame, layouts=None) -> DataFrame:
