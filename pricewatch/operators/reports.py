@@ -61,26 +61,35 @@ def silent_bargains(deltas: DataFrame, avg_ratio: float = 0.95) -> DataFrame:
 
 
 def history_quality(history: DataFrame) -> DataFrame:
-    """Per market: rows, unusable prices, repeated rows, conflicting stamps, missing stamps."""
-    p = F.col("price_from")
-    counts = history.groupBy("market").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(p == 0, 1)).alias("zero_price"),
-        F.count(F.when(p.isNull(), 1)).alias("null_price"),
-        F.count(F.when(p < 0, 1)).alias("negative_price"),
-        F.count(F.when(F.col("load_date").isNull() | F.col("load_time").isNull(), 1)).alias("missing_stamp"))
-    distinct_rows = (history.distinct().groupBy("market")
-                     .agg(F.count(F.lit(1)).alias("_distinct")))
+    """Per market: rows, unusable prices, repeated rows, conflicting stamps, missing stamps.
+
+    The store is scanned once: rows are first counted per distinct row (map-side
+    combined), and both the per-market counts and the stamp conflicts are
+    computed from that reduced table.
+    """
+    cols = history.columns
+    distinct_rows = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    p, n = F.col("price_from"), F.col("_n")
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, n).otherwise(0))
+
+    counts = distinct_rows.groupBy("market").agg(
+        F.sum(n).alias("rows"),
+        rows_where(p == 0).alias("zero_price"),
+        rows_where(p.isNull()).alias("null_price"),
+        rows_where(p < 0).alias("negative_price"),
+        F.sum(n - 1).alias("repeated_rows"),
+        rows_where(F.col("load_date").isNull() | F.col("load_time").isNull()).alias("missing_stamp"))
     stamp = ["market", "good_id", "load_date", "load_time"]
-    conflicts = (history.filter(F.col("good_id").isNotNull() & F.col("load_date").isNotNull()
-                                & F.col("load_time").isNotNull())
+    conflicts = (distinct_rows.filter(F.col("good_id").isNotNull() & F.col("load_date").isNotNull()
+                                      & F.col("load_time").isNotNull())
                  .groupBy(*stamp).agg(F.countDistinct("price_from").alias("_prices"))
                  .filter("_prices >= 2").groupBy("market").agg(F.count(F.lit(1)).alias("conflicts")))
-    return (counts.join(distinct_rows, "market", "left").join(conflicts, "market", "left")
-            .select("market", "rows", "zero_price", "null_price", "negative_price",
-                    (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
-                    F.coalesce("conflicts", F.lit(0)).cast("bigint").alias("conflicts"),
-                    "missing_stamp"))
+    big = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return (counts.join(conflicts, "market", "left")
+            .select("market", big("rows"), big("zero_price"), big("null_price"), big("negative_price"),
+                    big("repeated_rows"), big("conflicts"), big("missing_stamp")))
 
 
 def top_watched_goods(observations: DataFrame, k: int = 20) -> DataFrame:
