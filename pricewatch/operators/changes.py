@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from pricewatch import KEY
 from pricewatch.operators.history import priced, history_for_snapshot, price_baseline
+from pricewatch.operators.skew import salted_join
 
 HIT_COLUMNS = ["market", "run_id", "chat_id", "good_id", "title", "price_from", "url"]
 CHANGE_COLUMNS = ["market", "good_id", "title", "price_from", "price_to", "price_diff_rur",
@@ -31,7 +32,9 @@ def compare_prices(hits: DataFrame, history: DataFrame, how: str = "full") -> Da
     """Priced hits lined up with baselines of the same good.
 
     ``new_*`` columns come from the hit, ``old_*`` and ``avg_price`` from the
-    baseline.  ``how="full"`` keeps unmatched rows of both sides.
+    baseline.  ``how="full"`` keeps unmatched rows of both sides.  Inner and
+    left matches are salted, so a good in most subscribers' answers is
+    spread over several tasks.
     """
     new = hits.filter(priced()).select(
         *KEY, "run_id", "chat_id", F.col("title").alias("new_title"),
@@ -39,6 +42,8 @@ def compare_prices(hits: DataFrame, history: DataFrame, how: str = "full") -> Da
     old = baseline_for(history, hits).select(
         *KEY, F.col("title").alias("old_title"), F.col("price_from").alias("old_price"),
         F.col("url").alias("old_url"), "avg_price")
+    if how in ("inner", "left"):
+        return salted_join(new, old, list(KEY), how)
     return new.join(old, list(KEY), how)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from pricewatch import KEY
 from pricewatch.operators.history import priced
+from pricewatch.operators.skew import salted_join
 from pricewatch.schemas import CHANGE_LOG_COLUMNS
 
 RUN_KEY = ["market", "good_id", "run_id"]
@@ -72,12 +73,11 @@ def alerts_from_log(log: DataFrame, chats: DataFrame, pct: float = 5.0,
     """Significant logged rows, once per distinct chat that saw the good priced in that run.
 
     ``chats`` has (market, good_id, run_id, chat_id).  The join is on the run
-    key; a hot good's chat side is the large one, which adaptive execution
-    splits when it is skewed.
+    key; a hot good's chat side is the large one, so it is salted.
     """
     sig = log.filter(is_significant_move(pct, avg_ratio)).select(
         *RUN_KEY, "price_from", "price_to", "avg_price")
-    return (sig.join(chats, RUN_KEY, "inner")
+    return (salted_join(chats, sig, RUN_KEY, "inner", spread=["chat_id"])
             .select("market", "run_id", "chat_id", "good_id", "price_from", "price_to", "avg_price"))
 
 
@@ -123,14 +123,15 @@ def late_observations(observations: DataFrame) -> DataFrame:
     Per good and run the earliest arrival is taken first (an aggregation, so
     hot goods collapse map-side), then a window over runs in descending order
     gives the earliest arrival of any later run; rows are joined back on the
-    run key and compared.
+    run key (salted, since a hot good's rows are many) and compared.
     """
     first_seen = (observations.groupBy(*RUN_KEY)
                   .agg(F.min("ingested_at").alias("_first")))
     later = (Window.partitionBy(*KEY).orderBy(F.col("run_id").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     bound = first_seen.select(*RUN_KEY, F.min("_first").over(later).alias("_later_first"))
-    rows = observations.join(bound, RUN_KEY, "inner").filter(F.col("_later_first") < F.col("ingested_at"))
+    rows = (salted_join(observations, bound, RUN_KEY, "inner")
+            .filter(F.col("_later_first") < F.col("ingested_at")))
     lag = (F.unix_micros("ingested_at") - F.unix_micros("_later_first")) / 1000000
     return rows.select("market", "run_id", "chat_id", "good_id", "price_from", "ingested_at",
                        F.floor(lag).cast("bigint").alias("lag_seconds"))
