@@ -92,11 +92,15 @@ def array_at(v: Column, path: str) -> Column:
 _NEEDS_EXACT = r"[0-9][.eE]|-0|[0-9]{19,}|\\[bfu]"
 
 
-@F.pandas_udf(T.StringType())
-def _canonical_exact(texts: pd.Series) -> pd.Series:
+def _canonical_exact_batch(texts: pd.Series) -> pd.Series:
     return texts.map(json_text.canonical_request, na_action="ignore")
 
 
+# Marked nondeterministic only so the optimizer evaluates it once per row
+# instead of copying it into every expression that reads its result.
+_canonical_exact = F.pandas_udf(_canonical_exact_batch, T.StringType()).asNondeterministic()
+
+
 def canonical_request(text: Column) -> Column:
     """Compact JSON with sorted keys for object/array requests; other text unchanged.
 
@@ -128,13 +132,13 @@ REQUEST_FILE_FACTS = T.StructType([
 ])
 
 
-@F.pandas_udf(REQUEST_FILE_FACTS)
-def request_file_facts(texts: pd.Series) -> pd.DataFrame:
-    """Strict-JSON facts of each saved-search file (see ``describe_request_file``).
-
-    Saved searches are few (one small file per subscription), and their rules
-    need a strict parser and document-order key search, so they are read by
-    the Python helper in Arrow batches.
-    """
+def _request_file_facts_batch(texts: pd.Series) -> pd.DataFrame:
     rows = [json_text.describe_request_file(t) for t in texts]
     return pd.DataFrame(rows, columns=[f.name for f in REQUEST_FILE_FACTS.fields])
+
+
+# Strict-JSON facts of each saved-search file (see ``describe_request_file``).
+# Saved searches are few (one small file per subscription), and their rules
+# need a strict parser and document-order key search, so they are read by the
+# Python helper in Arrow batches; evaluated once per file (see above).
+request_file_facts = F.pandas_udf(_request_file_facts_batch, REQUEST_FILE_FACTS).asNondeterministic()
