@@ -457,3 +457,16 @@ def stream_snapshot(spark, tables_dir):
                             lambda: (t.markets, t.request_files))
     job.run_available(table_stream(spark, _table_file(tables_dir, "responses"), RESPONSES))
     return job.rows()
+
+
+# -- archive reports -------------------------------------------------------
+
+def price_volatility(spark, tables_dir):
+    """Per good over the archive: price moves and the largest fall and rise."""
+    return P.price_volatility(P.replay_runs(_tables(spark, tables_dir).observations))
+
+
+def chat_daily_alerts(spark, tables_dir):
+    """Backtest alerts per chat and day, to size digests and spot flooded chats."""
+    obs = _tables(spark, tables_dir).observations
+    return P.chat_daily_alerts(P.replay_runs(obs), P.priced_chats(obs))

@@ -192,3 +192,49 @@ SELECT o.market, o.run_id, o.chat_id, o.good_id, o.price_from, o.ingested_at,
 FROM observations o JOIN bound b ON o.market = b.market AND o.good_id = b.good_id AND o.run_id = b.run_id
 WHERE b.later_first < o.ingested_at
 """
+
+
+def price_volatility(log: DataFrame) -> DataFrame:
+    """Per good: logged runs, price moves, and its largest fall and rise in percent.
+
+    Goods that move often or far flood their subscribers with alerts; this
+    ranks them over the whole archive.  Only goods with at least one move
+    (a logged run after the first) appear.
+    """
+    move = (F.lit(100.0) / F.col("price_from")) * (F.col("price_from") - F.col("price_to"))
+    return (log.groupBy(*KEY).agg(
+                F.count(F.lit(1)).alias("logged"),
+                F.count("price_from").alias("moves"),
+                F.max(move).alias("max_fall_pct"),
+                F.max(-move).alias("max_rise_pct"))
+            .filter(F.col("moves") > 0))
+
+
+def chat_daily_alerts(log: DataFrame, chats: DataFrame) -> DataFrame:
+    """Backtest alerts per chat and local day: alerts, distinct goods and new goods.
+
+    Sizes a daily digest per subscriber and shows which chats would be
+    flooded on busy days.
+    """
+    alerts = alerts_from_log(log, chats).join(
+        log.select(*RUN_KEY, "load_date"), RUN_KEY, "inner")
+    return alerts.groupBy("market", "chat_id", "load_date").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.countDistinct("good_id").alias("goods"),
+        F.count(F.when(F.col("price_from").isNull(), 1)).alias("new_goods"))
+
+
+PRICE_VOLATILITY_SQL = f"""
+SELECT market, good_id, count(*) AS logged, count(price_from) AS moves,
+       max((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to)) AS max_fall_pct,
+       max(-((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to))) AS max_rise_pct
+FROM ({REPLAY_RUNS_SQL}) l GROUP BY market, good_id HAVING count(price_from) > 0
+"""
+
+CHAT_DAILY_ALERTS_SQL = f"""
+WITH log AS ({REPLAY_RUNS_SQL}), alerts AS ({REPLAY_ALERTS_SQL})
+SELECT a.market, a.chat_id, l.load_date, count(*) AS alerts, count(DISTINCT a.good_id) AS goods,
+       count(*) FILTER (WHERE a.price_from IS NULL) AS new_goods
+FROM alerts a JOIN log l ON a.market = l.market AND a.good_id = l.good_id AND a.run_id = l.run_id
+GROUP BY a.market, a.chat_id, l.load_date
+"""
