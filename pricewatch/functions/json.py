@@ -30,6 +30,32 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def _strict_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(json_text.is_strict_json, na_action="ignore")
+
+
+_is_strict = F.pandas_udf(_strict_batch, T.BooleanType()).asNondeterministic()
+
+_JSON_BLANKS = " \t\n\r"
+
+
+def parse_document(text: Column) -> Column:
+    """Parse a whole document; text after the value makes it unparsed (null).
+
+    Spark's parser stops after the first complete value.  A document whose
+    trimmed text starts with ``{`` and ends with ``}`` (or ``[`` ... ``]``)
+    cannot carry trailing text unless it holds two values, so only documents
+    that parse but do not end that way are re-checked by the strict Python
+    parser; every other row passes the check a null.
+    """
+    v = F.try_parse_json(text)
+    t = F.btrim(text, F.lit(_JSON_BLANKS))
+    closed = ((t.startswith("{") & t.endswith("}")) | (t.startswith("[") & t.endswith("]")))
+    suspect = v.isNotNull() & ~closed
+    strict = F.coalesce(_is_strict(F.when(suspect, text)), F.lit(True))
+    return F.when(strict, v)
+
+
 def get(v: Column, path: str) -> Column:
     """The Variant at ``path``, SQL null when missing or not reachable."""
     return F.try_variant_get(v, path, "variant")

@@ -46,7 +46,7 @@ def successful_responses(responses: DataFrame) -> DataFrame:
 
 
 def layout_list(body: Column, layout: Column) -> Column:
-    v = J.parse(body)
+    v = J.parse_document(body)
     out = None
     for name, path in LAYOUT_LISTS.items():
         out = (F.when(layout == name, J.array_at(v, path)) if out is None
@@ -116,7 +116,7 @@ def extract_goods(responses: DataFrame, markets: DataFrame, layouts=None) -> Dat
 def response_errors(responses: DataFrame, markets: DataFrame) -> DataFrame:
     """Answers that yield no goods, with the first reason that applies."""
     r = with_layout(responses, markets)
-    body_ok = F.try_parse_json(F.col("body")).isNotNull()
+    body_ok = J.parse_document(F.col("body")).isNotNull()
     lst = layout_list(F.col("body"), F.col("layout"))
     reason = (F.when(~F.col("status").between(200, 299), F.lit("http_status"))
               .when(~body_ok, F.lit("bad_json"))

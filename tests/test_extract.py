@@ -62,12 +62,19 @@ def test_products_layout(spark):
 def test_answers_without_goods(spark):
     bodies = [("market_a", 200, '{"items": {}}'), ("market_a", 200, "{}"), ("market_a", 200, '{"items": '),
               ("market_a", 500, '{"items": [{"priceFrom": 1}]}'), ("market_a", 200, ""),
-              ("market_a", 200, '{"items": []}'), ("market_b", 200, '{"data": {}}')]
+              ("market_a", 200, '{"items": []}'), ("market_b", 200, '{"data": {}}'),
+              ("market_a", 200, '{"items": [{"priceFrom": 1}]} trailing'),
+              ("market_b", 200, '{"data": {"products": [{"id": 1}]}}\n<html>')]
     df = _responses(spark, bodies)
     assert extract_goods(df, _markets(spark)).count() == 0
     reasons = sorted(r.reason for r in response_errors(df, _markets(spark)).collect())
     assert reasons == sorted(["no_list", "no_list", "bad_json", "http_status", "bad_json",
-                              "empty_list", "no_list"])
+                              "empty_list", "no_list", "bad_json", "bad_json"])
+
+
+def test_blank_padded_body_parses(spark):
+    df = _responses(spark, [("market_a", 200, ' \n{"items": [{"priceFrom": 2}]}\r\n ')])
+    assert [r.price_from for r in extract_goods(df, _markets(spark)).collect()] == [2]
 
 
 def test_null_element_gives_one_default_hit(spark):
