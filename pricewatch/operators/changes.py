@@ -61,16 +61,25 @@ def price_deltas(compared: DataFrame) -> DataFrame:
     })
 
 
+def merge_attributes(deltas: DataFrame) -> DataFrame:
+    """Change columns: title and url from the hit, else the baseline's (an empty
+    string is kept); the old price becomes ``price_from``, the new ``price_to``."""
+    return deltas.select("run_id", *KEY,
+                         F.coalesce("new_title", "old_title").alias("title"),
+                         F.col("old_price").alias("price_from"),
+                         F.col("new_price").alias("price_to"),
+                         "price_diff_rur", "price_diff_perc", "avg_price", "price_diff_avg",
+                         F.coalesce("new_url", "old_url").alias("url"), "chat_id")
+
+
+def changed_or_new(changes: DataFrame) -> DataFrame:
+    """Rows whose price moved, or whose good has no baseline (new)."""
+    return changes.filter((F.col("price_diff_rur") != 0) | F.col("price_from").isNull())
+
+
 def changes_from_deltas(deltas: DataFrame) -> DataFrame:
     """Change rows: new goods and moved prices, titles and links filled from the baseline."""
-    return (deltas
-            .filter((F.col("price_diff_rur") != 0) | F.col("old_price").isNull())
-            .select("run_id", *KEY,
-                    F.coalesce("new_title", "old_title").alias("title"),
-                    F.col("old_price").alias("price_from"),
-                    F.col("new_price").alias("price_to"),
-                    "price_diff_rur", "price_diff_perc", "avg_price", "price_diff_avg",
-                    F.coalesce("new_url", "old_url").alias("url"), "chat_id"))
+    return changed_or_new(merge_attributes(deltas))
 
 
 def price_changes(hits: DataFrame, history: DataFrame) -> DataFrame:

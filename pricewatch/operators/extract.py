@@ -20,11 +20,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pricewatch.functions import json as J
+from pricewatch.functions.goods import major_units, product_title, product_url
 
 LAYOUT_LISTS = {"items": "$.items", "products": "$.data.products"}
 
 
-def with_layout(responses: DataFrame, markets: DataFrame) -> DataFrame:
+class Layout:
+    """A custom answer layout: where the list of goods is, and how to read one.
+
+    ``list_path`` is the JSON path of the array of goods; ``to_good`` maps the
+    element (a Variant column) and the market's URL template to a dict of
+    ``good_id``, ``title``, ``price_from`` and ``url`` columns, typically built
+    with :mod:`pricewatch.functions.json` and :mod:`pricewatch.functions.goods`.
+    """
+
+    def __init__(self, list_path: str, to_good):
+        self.list_path = list_path
+        self.to_good = to_good
+
+
+def with_layout(responses: DataFrame, markets: DataFrame, extra_layouts=()) -> DataFrame:
     """Attach each answer's layout and URL template (market names ignore case).
 
     The markets table has one row per marketplace, so it is broadcast.  An
@@ -34,10 +49,12 @@ def with_layout(responses: DataFrame, markets: DataFrame) -> DataFrame:
     m = markets.select(F.lower("market").alias("_market_key"), "layout", "product_url_template")
     joined = (responses.withColumn("_market_key", F.lower("market"))
               .join(F.broadcast(m), "_market_key", "left").drop("_market_key"))
-    known = F.col("layout").isin(*LAYOUT_LISTS)
-    check = F.when(known, F.lit(True)).otherwise(F.raise_error(
-        F.concat(F.lit("no known answer layout for market "), F.col("market"))))
-    return joined.filter(check)
+    known = F.col("layout").isin(*LAYOUT_LISTS, *extra_layouts)
+    # the check lives in the layout column itself, so no later filter on the
+    # layout can skip it
+    layout = F.when(known, F.col("layout")).otherwise(F.raise_error(
+        F.concat(F.lit("no known answer layout for market "), F.col("market"))).cast("string"))
+    return joined.withColumn("layout", layout)
 
 
 def successful_responses(responses: DataFrame) -> DataFrame:
@@ -92,25 +109,41 @@ def explode_goods(answers: DataFrame, keep=("market", "run_id", "request")) -> D
     staged = numbers.select(
         *carry,
         F.when(items, string("id")).otherwise(product_id).alias("good_id"),
-        F.when(items, string("t1")).otherwise(
-            F.concat(string("t1"), F.lit(" "), string("t2"))).alias("title"),
+        F.when(items, string("t1")).otherwise(product_title(string("t1"), string("t2"))).alias("title"),
         J.whole_from(F.col("_p_k"), F.col("_p_d")).alias("_price"),
         string("u").alias("_url"))
-    # minor units to whole roubles, toward zero: 1 to 99 become 0
-    minor = F.col("_price")
     return staged.select(
         *keep, "good_id", "title",
-        F.when(items, minor).otherwise(((minor - minor % 100) / 100).cast("int")).alias("price_from"),
+        F.when(items, F.col("_price")).otherwise(major_units(F.col("_price"))).alias("price_from"),
         F.when(items, F.col("_url")).otherwise(
-            F.replace(F.col("product_url_template"), F.lit("{id}"), F.col("good_id"))).alias("url"))
+            product_url(F.col("product_url_template"), F.col("good_id"))).alias("url"))
 
 
-def extract_goods(responses: DataFrame, markets: DataFrame, layouts=None) -> DataFrame:
-    """Hits of every successful answer, each parsed with its market's layout."""
-    answers = successful_responses(with_layout(responses, markets))
-    if layouts is not None:
-        answers = answers.filter(F.col("layout").isin(*layouts))
-    return explode_goods(answers)
+def explode_custom(answers: DataFrame, name: str, layout: Layout,
+                   keep=("market", "run_id", "request")) -> DataFrame:
+    """Hits of answers in a custom layout ``name``."""
+    keep = list(keep)
+    rows = answers.filter(F.col("layout") == name).select(
+        *keep, "product_url_template",
+        F.explode(J.array_at(J.parse_document(F.col("body")), layout.list_path)).alias("_e"))
+    fields = layout.to_good(F.col("_e"), F.col("product_url_template"))
+    return rows.select(*keep, *[fields[c].alias(c) for c in ("good_id", "title", "price_from", "url")])
+
+
+def extract_goods(responses: DataFrame, markets: DataFrame, layouts=None, custom=None) -> DataFrame:
+    """Hits of every successful answer, each parsed with its market's layout.
+
+    ``layouts`` limits the built-in layouts used (``items``, ``products``);
+    ``custom`` maps further layout names of the markets table to
+    :class:`Layout` readers.
+    """
+    custom = dict(custom or {})
+    answers = successful_responses(with_layout(responses, markets, tuple(custom)))
+    builtin = answers.filter(F.col("layout").isin(*(layouts or LAYOUT_LISTS)))
+    hits = explode_goods(builtin)
+    for name, layout in custom.items():
+        hits = hits.unionByName(explode_custom(answers, name, layout))
+    return hits
 
 
 def response_errors(responses: DataFrame, markets: DataFrame) -> DataFrame:

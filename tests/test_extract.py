@@ -91,3 +91,24 @@ def test_unknown_layout_fails_with_market_name(spark):
 def test_market_names_ignore_case(spark):
     df = _responses(spark, [("MARKET_A", 200, '{"items": [{"priceFrom": 3}]}')])
     assert [r.price_from for r in extract_goods(df, _markets(spark)).collect()] == [3]
+
+
+def test_custom_layout(spark):
+    from pricewatch.functions import json as J
+    from pricewatch.functions.goods import product_url
+    from pricewatch.operators.extract import Layout
+
+    def to_good(e, template):
+        sku = J.string_or(J.get(e, "$.sku"))
+        return {"good_id": sku, "title": J.string_or(J.get(e, "$.label")),
+                "price_from": J.whole_number_or(J.get(e, "$.cost")), "url": product_url(template, sku)}
+
+    markets = spark.createDataFrame(
+        MARKETS + [("market_c", "offers", "C", "c_store", "https://c.example/{id}", "UTC")],
+        "market string, layout string, request_dir string, store_name string, "
+        "product_url_template string, time_zone string")
+    df = _responses(spark, [("market_c", 200, '{"offers": [{"sku": "x1", "label": "Lamp", "cost": "12"}]}'),
+                            ("market_a", 200, '{"items": [{"priceFrom": 3}]}')])
+    rows = extract_goods(df, markets, custom={"offers": Layout("$.offers", to_good)}).collect()
+    assert sorted((r.market, r.good_id, r.title, r.price_from, r.url) for r in rows) == [
+        ("market_a", "", "", 3, ""), ("market_c", "x1", "Lamp", 12, "https://c.example/x1")]
