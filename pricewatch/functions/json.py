@@ -30,30 +30,30 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def _strict_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(json_text.is_strict_json, na_action="ignore")
-
-
-_is_strict = F.pandas_udf(_strict_batch, T.BooleanType()).asNondeterministic()
-
 _JSON_BLANKS = " \t\n\r"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def parse_document(text: Column) -> Column:
     """Parse a whole document; text after the value makes it unparsed (null).
 
-    Spark's parser stops after the first complete value.  A document whose
-    trimmed text starts with ``{`` and ends with ``}`` (or ``[`` ... ``]``)
-    cannot carry trailing text unless it holds two values, so only documents
-    that parse but do not end that way are re-checked by the strict Python
-    parser; every other row passes the check a null.
+    Spark's parser stops after the first complete value.  A document that is
+    exactly one value ends where its kind says: an object with ``}``, an
+    array with ``]``, a string with a quote, and a number or literal is the
+    whole trimmed text.  Documents that parse but break that rule carry text
+    after their value.  The one form this cannot see is two complete values
+    of the same kind in a row, such as ``{...}{...}``.  Texts that start and
+    end with matching brackets (nearly all answers) skip the trimming.
     """
     v = F.try_parse_json(text)
     t = F.btrim(text, F.lit(_JSON_BLANKS))
-    closed = ((t.startswith("{") & t.endswith("}")) | (t.startswith("[") & t.endswith("]")))
-    suspect = v.isNotNull() & ~closed
-    strict = F.coalesce(_is_strict(F.when(suspect, text)), F.lit(True))
-    return F.when(strict, v)
+    exact = ((text.startswith("{") & text.endswith("}")) | (text.startswith("[") & text.endswith("]")))
+    trimmed = (F.when(t.startswith("{"), t.endswith("}"))
+               .when(t.startswith("["), t.endswith("]"))
+               .when(t.startswith('"'), t.endswith('"') & (F.length(t) >= 2))
+               .otherwise(t.isin("true", "false", "null") | t.rlike(_JSON_NUMBER)))
+    whole = F.when(exact, F.lit(True)).otherwise(trimmed)
+    return F.when(whole, v)
 
 
 def get(v: Column, path: str) -> Column:
@@ -139,8 +139,8 @@ def canonical_request(text: Column) -> Column:
     opens_obj, opens_arr = trimmed.startswith("{"), trimmed.startswith("[")
     bracketed = ((opens_obj & trimmed.endswith("}")) | (opens_arr & trimmed.endswith("]")))
     needs_exact = (opens_obj | opens_arr) & (~bracketed | text.rlike(_NEEDS_EXACT))
-    v = F.try_parse_json(text)
-    fast = F.when(bracketed & v.isNotNull(), F.to_json(v)).otherwise(text)
+    # one parse per row: a failed parse gives a null text, which falls back
+    fast = F.when(bracketed, F.coalesce(F.to_json(F.try_parse_json(text)), text)).otherwise(text)
     return F.coalesce(_canonical_exact(F.when(needs_exact, text)), fast)
 
 

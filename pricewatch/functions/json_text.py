@@ -63,17 +63,6 @@ def canonical_request(text: str | None) -> str | None:
     return text
 
 
-def is_strict_json(text: str | None) -> bool | None:
-    """True if ``text`` is exactly one JSON value (blanks around it allowed)."""
-    if text is None:
-        return None
-    try:
-        loads(text)
-    except (ValueError, RecursionError):
-        return False
-    return True
-
-
 _MISSING = object()
 
 

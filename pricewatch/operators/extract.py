@@ -62,8 +62,8 @@ def successful_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(F.col("status").between(200, 299))
 
 
-def layout_list(body: Column, layout: Column) -> Column:
-    v = J.parse_document(body)
+def layout_list(v: Column, layout: Column) -> Column:
+    """The layout's list of goods in parsed document ``v`` (null if missing or not an array)."""
     out = None
     for name, path in LAYOUT_LISTS.items():
         out = (F.when(layout == name, J.array_at(v, path)) if out is None
@@ -87,7 +87,9 @@ def explode_goods(answers: DataFrame, keep=("market", "run_id", "request")) -> D
     keep = list(keep)
     carry = keep + ["layout", "product_url_template"]
     e, items = F.col("_e"), F.col("layout") == "items"
-    exploded = answers.select(*carry, F.explode(layout_list(F.col("body"), F.col("layout"))).alias("_e"))
+    # parse each document once, in a projection, before the generator
+    docs = answers.select(*carry, J.parse_document(F.col("body")).alias("_doc"))
+    exploded = docs.select(*carry, F.explode(layout_list(F.col("_doc"), F.col("layout"))).alias("_e"))
 
     def pick(i):
         a, b = ITEM_PATHS[i], PRODUCT_PATHS[i]
@@ -123,9 +125,10 @@ def explode_custom(answers: DataFrame, name: str, layout: Layout,
                    keep=("market", "run_id", "request")) -> DataFrame:
     """Hits of answers in a custom layout ``name``."""
     keep = list(keep)
-    rows = answers.filter(F.col("layout") == name).select(
-        *keep, "product_url_template",
-        F.explode(J.array_at(J.parse_document(F.col("body")), layout.list_path)).alias("_e"))
+    docs = answers.filter(F.col("layout") == name).select(
+        *keep, "product_url_template", J.parse_document(F.col("body")).alias("_doc"))
+    rows = docs.select(*keep, "product_url_template",
+                       F.explode(J.array_at(F.col("_doc"), layout.list_path)).alias("_e"))
     fields = layout.to_good(F.col("_e"), F.col("product_url_template"))
     return rows.select(*keep, *[fields[c].alias(c) for c in ("good_id", "title", "price_from", "url")])
 
@@ -148,9 +151,9 @@ def extract_goods(responses: DataFrame, markets: DataFrame, layouts=None, custom
 
 def response_errors(responses: DataFrame, markets: DataFrame) -> DataFrame:
     """Answers that yield no goods, with the first reason that applies."""
-    r = with_layout(responses, markets)
-    body_ok = J.parse_document(F.col("body")).isNotNull()
-    lst = layout_list(F.col("body"), F.col("layout"))
+    r = with_layout(responses, markets).withColumn("_doc", J.parse_document(F.col("body")))
+    body_ok = F.col("_doc").isNotNull()
+    lst = layout_list(F.col("_doc"), F.col("layout"))
     reason = (F.when(~F.col("status").between(200, 299), F.lit("http_status"))
               .when(~body_ok, F.lit("bad_json"))
               .when(lst.isNull(), F.lit("no_list"))

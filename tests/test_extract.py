@@ -112,3 +112,15 @@ def test_custom_layout(spark):
     rows = extract_goods(df, markets, custom={"offers": Layout("$.offers", to_good)}).collect()
     assert sorted((r.market, r.good_id, r.title, r.price_from, r.url) for r in rows) == [
         ("market_a", "", "", 3, ""), ("market_c", "x1", "Lamp", 12, "https://c.example/x1")]
+
+
+def test_document_parse_rejects_text_after_value(spark):
+    from pyspark.sql import functions as F
+
+    from pricewatch.functions.json import parse_document
+    cases = {'{"a": 1}': True, ' [1, 2]\n': True, '"x"': True, "-1.5e3": True, "true": True,
+             '{"a": 1} x': False, "[1] 2": False, '"x" y': False, "12 x": False, "nul": False,
+             "": False, "{": False}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.ok for r in df.select("t", parse_document(F.col("t")).isNotNull().alias("ok")).collect()}
+    assert got == cases
