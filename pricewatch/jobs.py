@@ -433,7 +433,7 @@ def stream_price_changes(spark, tables_dir):
     """The replay change log produced incrementally from the observation stream."""
     from pricewatch.streaming.changes import StreamingChangeLog, observation_stream
     _tables(spark, tables_dir)
-    job = StreamingChangeLog(spark, fresh_dir(spark, "stream_changes"))
+    job = StreamingChangeLog(spark, fresh_dir(spark, "stream_changes"), with_alerts=False)
     job.run_available(observation_stream(spark, _table_file(tables_dir, "observations")))
     return job.change_log()
 

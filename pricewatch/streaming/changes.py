@@ -43,9 +43,11 @@ def _write_once(df: DataFrame, path: str) -> None:
 class StreamingChangeLog:
     """The replay change log (and alerts) built incrementally under ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, with_alerts: bool = True):
         self.spark = spark
         self.base = base
+        # the per-run chats are only needed by the alert stage
+        self.with_alerts = with_alerts
         self.reduced = os.path.join(base, "reduced")
         self.chats = os.path.join(base, "chats")
         self.log = os.path.join(base, "change_log")
@@ -59,6 +61,8 @@ class StreamingChangeLog:
         tag = f"b{epoch:010d}"
         stamp = F.lit(epoch).cast("long").alias("batch_epoch")
         _write_once(reduce_runs(batch).select("*", stamp), os.path.join(self.reduced, tag))
+        if not self.with_alerts:
+            return
         chats = batch.filter(F.col("price_from").isNotNull() & (F.col("price_from") != 0))
         _write_once(chats.select(*RUN_KEY, "chat_id").distinct().select("*", stamp),
                     os.path.join(self.chats, tag))
