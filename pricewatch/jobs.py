@@ -20,12 +20,12 @@ from pricewatch.operators import reports as Q
 from pricewatch.operators import responses as R
 from pricewatch.operators import snapshot as N
 from pricewatch.operators import subscriptions as U
-from pricewatch.operators.runs import in_run
+from pricewatch.operators.runs import chosen_runs, in_run
 from pricewatch.plans import replay as PR
 from pricewatch.plans.monitor import MonitorRun, record_rows
 from pricewatch.session import configure, fresh_dir
 from pricewatch.sources import outbox as O
-from pricewatch.sources.history_store import HistoryStore
+from pricewatch.sources.history_store import HistoryStore, run_stamps
 from pricewatch.sources.tables import Tables
 
 
@@ -342,8 +342,10 @@ def record_history(spark, tables_dir):
     t = _tables(spark, tables_dir)
     store = HistoryStore(spark, fresh_dir(spark, "history"),
                          read_paths=[f"{tables_dir.rstrip('/')}/price_history.parquet"])
-    rows = record_rows(_run_changes(t), A.run_info(t.poll_runs, t.markets))
-    store.append_new(rows)
+    runs = chosen_runs(t.observations)
+    info = A.run_info(t.poll_runs, t.markets)
+    rows = record_rows(_run_changes(t, runs), info)
+    store.append_new(rows, run_stamps(info, runs))
     return rows
 
 

@@ -8,7 +8,7 @@ from pricewatch.operators import changes as C
 from pricewatch.operators.replay import replay_runs, store_rows
 from pricewatch.plans.monitor import record_rows
 from pricewatch.schemas import HISTORY, HISTORY_COLUMNS
-from pricewatch.sources.history_store import HistoryStore
+from pricewatch.sources.history_store import HistoryStore, run_stamps
 
 
 def backfill_history(observations: DataFrame, path: str) -> DataFrame:
@@ -47,6 +47,7 @@ def loop_replay_runs(spark: SparkSession, observations: DataFrame, store_path: s
     for run in range(1, last_run + 1):
         hits = observations.filter(F.col("run_id") == run).select(*C.HIT_COLUMNS)
         changes = C.price_changes(hits, store.read())
-        store.append_new(record_rows(changes, stamps))
+        markets = [r.market for r in stamps.filter(F.col("run_id") == run).select("market").collect()]
+        store.append_new(record_rows(changes, stamps), run_stamps(stamps, {m: run for m in markets}))
     stamps.unpersist()
     return store.read()
