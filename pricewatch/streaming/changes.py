@@ -31,7 +31,7 @@ from pricewatch.streaming import state as S
 
 REDUCED_SCHEMA = ("market string, good_id string, run_id int, price_from int, title string, "
                   "url string, load_date string, load_time string, n_rows long, batch_epoch long")
-CHATS_SCHEMA = "market string, good_id string, run_id int, chat_id string, batch_epoch long"
+CHATS_SCHEMA = "good_id string, chat_id string, batch_epoch long, market string, run_id int"
 ALERT_COLUMNS = ["market", "run_id", "chat_id", "good_id", "price_from", "price_to", "avg_price"]
 
 
@@ -64,8 +64,11 @@ class StreamingChangeLog:
         if not self.with_alerts:
             return
         chats = batch.filter(F.col("price_from").isNotNull() & (F.col("price_from") != 0))
-        _write_once(chats.select(*RUN_KEY, "chat_id").distinct().select("*", stamp),
-                    os.path.join(self.chats, tag))
+        # by market and run inside the epoch, so the alert stage reads only its runs
+        path = os.path.join(self.chats, f"batch_epoch={epoch}")
+        if not _exists(self.spark, os.path.join(path, "_SUCCESS")):
+            (chats.select(*RUN_KEY, "chat_id").distinct().write.mode("overwrite")
+             .partitionBy("market", "run_id").parquet(path))
 
     def start_reduce(self, observations: DataFrame, trigger: dict):
         return (observations.writeStream.foreachBatch(self._reduce_batch)
@@ -84,7 +87,15 @@ class StreamingChangeLog:
     # -- stage 3 ---------------------------------------------------------
     def _alert_batch(self, batch: DataFrame, epoch: int) -> None:
         changes = batch.filter(F.col("kind") == "change")
-        chats = self.spark.read.schema(CHATS_SCHEMA).option("recursiveFileLookup", "true").parquet(self.chats)
+        runs = {(r.market, r.run_id) for r in changes.select("market", "run_id").distinct().collect()}
+        if not runs:
+            return
+        cond = F.lit(False)
+        for m, r in runs:
+            cond = cond | ((F.col("market") == m) & (F.col("run_id") == r))
+        # partition pruning: only the chats of this batch's runs are read
+        chats = (self.spark.read.schema(CHATS_SCHEMA).option("basePath", self.chats)
+                 .parquet(self.chats).filter(cond))
         # chats of the epochs up to the one that delivered the run; later ones were late
         delivered = changes.select(*RUN_KEY, F.col("batch_epoch").alias("_delivered"))
         seen = (chats.join(delivered, RUN_KEY, "inner")

@@ -46,11 +46,16 @@ class StreamingSnapshot:
         markets, request_files = self.load_inputs()
         subs = U.load_subscriptions(request_files, markets)[0]
         new = R.ingest_responses(batch.select(*RESPONSE_COLUMNS))
-        runs = new.select("market", "run_id").distinct()
+        # the runs a batch touches are few; as a literal filter they prune the
+        # answer partitions read back to exactly those runs
+        touched = {(r.market, r.run_id) for r in batch.select("market", "run_id").distinct().collect()}
         merged = new
-        if _exists(self.spark, self.answers):
+        if touched and _exists(self.spark, self.answers):
+            cond = F.lit(False)
+            for m, r in touched:
+                cond = cond | ((F.col("market") == m) & (F.col("run_id") == r))
             prior = (self.spark.read.schema(RESPONSES).parquet(self.answers)
-                     .join(runs, ["market", "run_id"], "left_semi").select(*RESPONSE_COLUMNS))
+                     .filter(cond).select(*RESPONSE_COLUMNS))
             merged = R.ingest_responses(prior.unionByName(new.select(*RESPONSE_COLUMNS)))
         # the merged answers replace the partitions they were read from
         merged = merged.select(*RESPONSE_COLUMNS).checkpoint(eager=True)
