@@ -23,6 +23,7 @@ from pricewatch.operators import subscriptions as U
 from pricewatch.operators.runs import chosen_runs, in_run
 from pricewatch.plans import replay as PR
 from pricewatch.plans.monitor import MonitorRun, record_rows
+from pricewatch.schemas import STORE_ROW_COLUMNS
 from pricewatch.session import configure, fresh_dir
 from pricewatch.sources import outbox as O
 from pricewatch.sources.history_store import HistoryStore, run_stamps
@@ -346,7 +347,7 @@ def record_history(spark, tables_dir):
     info = A.run_info(t.poll_runs, t.markets)
     rows = record_rows(_run_changes(t, runs), info)
     store.append_new(rows, run_stamps(info, runs))
-    return rows
+    return rows.select(*STORE_ROW_COLUMNS)
 
 
 def write_outbox(spark, tables_dir):

@@ -36,7 +36,7 @@ def history_for_snapshot(history: DataFrame, seen: DataFrame) -> DataFrame:
     subscribers costs one key, collapsed map-side before the shuffle.
     """
     keys = seen.select(*KEY).distinct()
-    return history.join(keys, list(KEY), "left_semi")
+    return history.join(keys, list(KEY), "left_semi").select(*history.columns)
 
 
 def _latest_order():

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pricewatch.operators import changes as C
 from pricewatch.operators.replay import replay_runs, store_rows
 from pricewatch.plans.monitor import record_rows
-from pricewatch.schemas import HISTORY, HISTORY_COLUMNS
+from pricewatch.schemas import HISTORY, STORE_ROW_COLUMNS
 from pricewatch.sources.history_store import HistoryStore, run_stamps
 
 
@@ -20,7 +20,7 @@ def backfill_history(observations: DataFrame, path: str) -> DataFrame:
     rows = store_rows(replay_runs(observations))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("market").parquet(path))
-    return rows.sparkSession.read.schema(HISTORY).parquet(path).select(*HISTORY_COLUMNS)
+    return rows.sparkSession.read.schema(HISTORY).parquet(path).select(*STORE_ROW_COLUMNS)
 
 
 def observed_stamps(observations: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def loop_replay_runs(spark: SparkSession, observations: DataFrame, store_path: s
         markets = [r.market for r in stamps.filter(F.col("run_id") == run).select("market").collect()]
         store.append_new(record_rows(changes, stamps), run_stamps(stamps, {m: run for m in markets}))
     stamps.unpersist()
-    return store.read()
+    return store.read().select(*STORE_ROW_COLUMNS)

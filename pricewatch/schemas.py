@@ -32,6 +32,8 @@ TABLES = {
 }
 
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]
+# The same columns, market first, as the store-building jobs return them.
+STORE_ROW_COLUMNS = ["market", "good_id", "title", "price_from", "url", "load_date", "load_time"]
 
 # One good as a search answer lists it.
 GOOD = struct(("good_id", S), ("title", S), ("price_from", I), ("url", S))
