@@ -7,9 +7,10 @@ each into ``ceil(rows / rows_per_task)`` salts, spreads the large side's rows
 of that key over the salts and replicates the small side's few rows of that
 key once per salt.  Keys below the threshold join as usual (salt 0).
 
-The hot-key table is broadcast.  Its size is bounded by ``max_hot`` rows (the
-keys with most rows are kept); a hot key past that bound is simply joined
-unsalted, so no row is ever dropped.  Only inner and left joins (large side
+The hot-key table is fetched once (at most ``max_hot`` rows, the keys with
+most rows) and broadcast into both sides; a hot key past that bound is simply
+joined unsalted, so no row is ever dropped.  When no key is hot the join is
+planned as a plain join.  Only inner and left joins (large side
 on the left) are salted: replicating the small side is exact for them, while
 a full or right join would repeat unmatched small-side rows.
 """
@@ -50,7 +51,11 @@ def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if how not in ("inner", "left", "left_outer", "leftouter"):
         raise ValueError(f"salting keeps results exact only for inner and left joins, not {how}")
     on = list(on)
-    hot = F.broadcast(hot_keys(big, on, rows_per_task, max_hot))
+    found = hot_keys(big, on, rows_per_task, max_hot)
+    rows = found.collect()
+    if not rows:
+        return big.join(small, on, how)
+    hot = F.broadcast(big.sparkSession.createDataFrame(rows, found.schema))
     spread = list(spread or big.columns)
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     b = (big.join(hot, on, "left")
