@@ -168,3 +168,33 @@ def _request_file_facts_batch(texts: pd.Series) -> pd.DataFrame:
 # need a strict parser and document-order key search, so they are read by the
 # Python helper in Arrow batches; evaluated once per file (see above).
 request_file_facts = F.pandas_udf(_request_file_facts_batch, REQUEST_FILE_FACTS).asNondeterministic()
+
+
+FOUND_KEY = T.StructType([T.StructField("value_json", T.StringType()),
+                          T.StructField("at_top", T.BooleanType())])
+
+
+def find_json_key(text: Column, name: str) -> Column:
+    """The value of key ``name`` in a JSON text, wherever it sits.
+
+    A top-level key wins (the last, if repeated); else the first key met in
+    document order at any depth.  Returns (value_json, at_top), the value in
+    canonical JSON form; null when the text is not one JSON value or has no
+    such key.  Document order is lost in Spark's Variant (object keys are kept
+    sorted), so this runs the strict Python helper in Arrow batches.
+    """
+    def batch(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for t in texts:
+            found = None
+            if t is not None:
+                try:
+                    value, at_top = json_text.find_key(json_text.loads(t), name)
+                    if value is not json_text._MISSING:
+                        found = (json_text.canonical(value), at_top)
+                except (ValueError, RecursionError):
+                    pass
+            out.append(found or (None, None))
+        return pd.DataFrame(out, columns=["value_json", "at_top"])
+
+    return F.pandas_udf(batch, FOUND_KEY).asNondeterministic()(text)
