@@ -160,3 +160,9 @@ def response_errors(responses: DataFrame, markets: DataFrame) -> DataFrame:
               .when(F.size(lst) == 0, F.lit("empty_list")))
     return (r.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("market", "run_id", "request", "status", "fetched_at", "reason"))
+
+
+SUCCESSFUL_RESPONSES_SQL = """
+SELECT market, run_id, request, status, body, fetched_at FROM responses
+WHERE status BETWEEN 200 AND 299
+"""
