@@ -21,13 +21,15 @@ from pricewatch.operators import responses as R
 from pricewatch.operators import snapshot as N
 from pricewatch.operators import subscriptions as U
 from pricewatch.operators.runs import chosen_runs, in_run
+from pricewatch.plans import monitor as M
 from pricewatch.plans import replay as PR
-from pricewatch.plans.monitor import MonitorRun, record_rows
-from pricewatch.schemas import STORE_ROW_COLUMNS
+from pricewatch.schemas import RESPONSES, STORE_ROW_COLUMNS
 from pricewatch.session import configure, fresh_dir
 from pricewatch.sources import outbox as O
 from pricewatch.sources.history_store import HistoryStore, run_stamps
 from pricewatch.sources.tables import Tables
+from pricewatch.streaming.changes import StreamingChangeLog, observation_stream, table_stream
+from pricewatch.streaming.snapshot import StreamingSnapshot
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -308,9 +310,8 @@ def alerts_per_chat(spark, tables_dir):
 
 def history_rows(spark, tables_dir):
     """The latest run's changes shaped as history rows with the run's local stamp."""
-    from pricewatch.plans.monitor import history_rows as rows
     t = _tables(spark, tables_dir)
-    return rows(_run_changes(t), A.run_info(t.poll_runs, t.markets)).select(
+    return M.history_rows(_run_changes(t), A.run_info(t.poll_runs, t.markets)).select(
         "market", "good_id", "title", "price_from", "url", "load_date", "load_time")
 
 
@@ -345,7 +346,7 @@ def record_history(spark, tables_dir):
                          read_paths=[f"{tables_dir.rstrip('/')}/price_history.parquet"])
     runs = chosen_runs(t.observations)
     info = A.run_info(t.poll_runs, t.markets)
-    rows = record_rows(_run_changes(t, runs), info)
+    rows = M.record_rows(_run_changes(t, runs), info)
     store.append_new(rows, run_stamps(info, runs))
     return rows.select(*STORE_ROW_COLUMNS)
 
@@ -363,7 +364,7 @@ def monitor_run(spark, tables_dir):
     t = _tables(spark, tables_dir)
     store = HistoryStore(spark, fresh_dir(spark, "history"),
                          read_paths=[f"{tables_dir.rstrip('/')}/price_history.parquet"])
-    job = MonitorRun(spark, store, fresh_dir(spark, "runs"), fresh_dir(spark, "outbox"))
+    job = M.MonitorRun(spark, store, fresh_dir(spark, "runs"), fresh_dir(spark, "outbox"))
     return job.run(t.markets, t.poll_runs, t.request_files, t.responses, level=0)
 
 
@@ -434,7 +435,6 @@ def _table_file(tables_dir: str, name: str) -> str:
 
 def stream_price_changes(spark, tables_dir):
     """The replay change log produced incrementally from the observation stream."""
-    from pricewatch.streaming.changes import StreamingChangeLog, observation_stream
     _tables(spark, tables_dir)
     job = StreamingChangeLog(spark, fresh_dir(spark, "stream_changes"), with_alerts=False)
     job.run_available(observation_stream(spark, _table_file(tables_dir, "observations")))
@@ -443,7 +443,6 @@ def stream_price_changes(spark, tables_dir):
 
 def stream_alerts(spark, tables_dir):
     """Backtest alerts produced incrementally from the streaming change log."""
-    from pricewatch.streaming.changes import StreamingChangeLog, observation_stream
     _tables(spark, tables_dir)
     job = StreamingChangeLog(spark, fresh_dir(spark, "stream_alerts"))
     job.run_available(observation_stream(spark, _table_file(tables_dir, "observations")), alerts=True)
@@ -452,9 +451,6 @@ def stream_alerts(spark, tables_dir):
 
 def stream_snapshot(spark, tables_dir):
     """Subscribers' priced hits kept current from the stream of captured answers."""
-    from pricewatch.schemas import RESPONSES
-    from pricewatch.streaming.changes import table_stream
-    from pricewatch.streaming.snapshot import StreamingSnapshot
     t = _tables(spark, tables_dir)
     job = StreamingSnapshot(spark, fresh_dir(spark, "stream_snapshot"),
                             lambda: (t.markets, t.request_files))

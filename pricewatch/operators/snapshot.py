@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from pricewatch.operators.extract import explode_goods, with_layout
 from pricewatch.operators.history import priced
