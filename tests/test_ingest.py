@@ -24,8 +24,8 @@ def test_latest_capture_then_lowest_body(spark):
             ("m", 1, "https://shop.example/s?q=1", 200, "U", _t(3))]
     df = _responses(spark, rows)
     got = sorted((r.run_id, r.request, r.body, r.fetched_at) for r in ingest_responses(df).collect())
-    assert got == [(1, '{"a":1,"b":2}', "A", _t(5)), (1, "https://shop.example/s?q=1", "U", _t(3)),
-                   (2, '{"a":1,"b":2}', "late", _t(59))]
+    assert got == sorted([(1, '{"a":1,"b":2}', "A", _t(5)), (1, "https://shop.example/s?q=1", "U", _t(3)),
+                          (2, '{"a":1,"b":2}', "late", _t(59))])
     assert [r.status for r in rejected_responses(df).collect()] == [503]
     assert canonical_requests(df).select("canonical").distinct().count() == 2
 
