@@ -21,6 +21,7 @@ from pricewatch.operators import responses as R
 from pricewatch.operators import snapshot as N
 from pricewatch.operators import subscriptions as U
 from pricewatch.operators.runs import chosen_runs, in_run
+from pricewatch.plans import ingest as I
 from pricewatch.plans import monitor as M
 from pricewatch.plans import replay as PR
 from pricewatch.schemas import RESPONSES, STORE_ROW_COLUMNS
@@ -193,9 +194,10 @@ def distinct_subscriptions(spark, tables_dir):
 
 
 def load_subscriptions(spark, tables_dir):
-    """The distinct subscriptions table (unusable files are set aside)."""
+    """Write the distinct subscriptions by market (unusable files set aside with
+    their status) and return them."""
     t = _tables(spark, tables_dir)
-    return U.load_subscriptions(t.request_files, t.markets)[0]
+    return I.load_subscriptions(t.request_files, t.markets, fresh_dir(spark, "subscriptions"))
 
 
 def request_status_counts(spark, tables_dir):
@@ -223,8 +225,9 @@ def response_errors(spark, tables_dir):
 
 
 def ingest_responses(spark, tables_dir):
-    """One successful answer per market, run and canonical request."""
-    return R.ingest_responses(_tables(spark, tables_dir).responses)
+    """Write one successful answer per market, run and canonical request (error
+    answers stored apart) and return the answers."""
+    return I.ingest_responses(_tables(spark, tables_dir).responses, fresh_dir(spark, "answers"))
 
 
 def extract_items(spark, tables_dir):
