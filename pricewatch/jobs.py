@@ -322,22 +322,7 @@ def run_summary(spark, tables_dir):
     """One monitoring line per market for the latest run."""
     t = _tables(spark, tables_dir)
     hits = _run_hits(t)
-    changes = C.price_changes(hits, t.price_history)
-    alerts = A.price_alerts(changes, A.run_info(t.poll_runs, t.markets))
-    outbox = O.outbox_rows(alerts)
-    perc = F.col("price_diff_perc")
-    ch = changes.groupBy("market").agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.count(F.when(F.col("price_from").isNull(), 1)).alias("new_goods"),
-        F.count(F.when(perc >= 5, 1)).alias("falls"),
-        F.count(F.when(perc <= -5, 1)).alias("rises"))
-    al = alerts.groupBy("market").agg(F.count(F.lit(1)).alias("alerts"))
-    ob = outbox.groupBy("market").agg(F.count(F.lit(1)).alias("outbox"))
-    counts = C.run_counts(hits, t.price_history)
-    out = counts.join(ch, "market", "left").join(al, "market", "left").join(ob, "market", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-    return out.select("market", "run_id", F.col("new_rows").alias("hits"), z("changes"),
-                      z("new_goods"), z("falls"), z("rises"), z("alerts"), z("outbox"))
+    return Q.run_summary(C.price_changes(hits, t.price_history), C.run_counts(hits, t.price_history))
 
 
 # -- store and outbox writes -----------------------------------------------

@@ -13,6 +13,31 @@ from pricewatch import KEY
 from pricewatch.operators.history import priced
 
 
+def run_summary(changes: DataFrame, counts: DataFrame, pct: float = 5.0,
+                avg_ratio: float = 0.95) -> DataFrame:
+    """One line per market: hits, changes, new goods, falls, rises, alerts, outbox size.
+
+    Everything after the hit counts comes from one aggregation over the change
+    rows: an alert is a change passing the significance rule, and the outbox
+    holds one message per chat and good among the alerts.
+    """
+    from pricewatch.operators.alerts import alert_records, is_significant
+    rows = alert_records(changes.withColumn("_new", F.col("price_from").isNull()))
+    sig = is_significant(pct, avg_ratio)
+    perc = F.col("price_diff_perc")
+    per_market = rows.groupBy("market").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count(F.when(F.col("_new"), 1)).alias("new_goods"),
+        F.count(F.when(perc >= pct, 1)).alias("falls"),
+        F.count(F.when(perc <= -pct, 1)).alias("rises"),
+        F.count(F.when(sig, 1)).alias("alerts"),
+        F.countDistinct(F.when(sig, F.struct("chat_id", "good_id"))).alias("outbox"))
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return (counts.join(per_market, "market", "left")
+            .select("market", "run_id", F.col("new_rows").alias("hits"), z("changes"), z("new_goods"),
+                    z("falls"), z("rises"), z("alerts"), z("outbox")))
+
+
 def top_k_per_market(df: DataFrame, order, k: int) -> DataFrame:
     w = Window.partitionBy("market").orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
