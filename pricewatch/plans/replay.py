@@ -8,7 +8,7 @@ from pricewatch.operators import changes as C
 from pricewatch.operators.replay import replay_runs, store_rows
 from pricewatch.plans.monitor import record_rows
 from pricewatch.schemas import HISTORY, STORE_ROW_COLUMNS
-from pricewatch.sources.history_store import HistoryStore, run_stamps
+from pricewatch.sources.history_store import HistoryStore
 
 
 def backfill_history(observations: DataFrame, path: str) -> DataFrame:
@@ -40,14 +40,15 @@ def loop_replay_runs(spark: SparkSession, observations: DataFrame, store_path: s
     is then filled from the store).  Each run is one short Spark job whose
     input is the store written by the previous run, so lineage never grows.
     """
-    stamps = observed_stamps(observations).cache()
+    # one stamp per market and run: a small table, fetched once
+    stamp_rows = observed_stamps(observations).collect()
+    stamps = spark.createDataFrame(stamp_rows, "market string, run_id int, load_date string, load_time string")
     if last_run is None:
-        last_run = observations.agg(F.max("run_id")).first()[0] or 0
+        last_run = max((r.run_id for r in stamp_rows), default=0)
     store = HistoryStore(spark, store_path)
     for run in range(1, last_run + 1):
         hits = observations.filter(F.col("run_id") == run).select(*C.HIT_COLUMNS)
         changes = C.price_changes(hits, store.read())
-        markets = [r.market for r in stamps.filter(F.col("run_id") == run).select("market").collect()]
-        store.append_new(record_rows(changes, stamps), run_stamps(stamps, {m: run for m in markets}))
-    stamps.unpersist()
+        run_stamp = [(r.market, r.load_date, r.load_time) for r in stamp_rows if r.run_id == run]
+        store.append_new(record_rows(changes, stamps), run_stamp)
     return store.read().select(*STORE_ROW_COLUMNS)
