@@ -456,4 +456,5 @@ def price_volatility(spark, tables_dir):
 def chat_daily_alerts(spark, tables_dir):
     """Backtest alerts per chat and day, to size digests and spot flooded chats."""
     obs = _tables(spark, tables_dir).observations
-    return P.chat_daily_alerts(P.replay_runs(obs), P.priced_chats(obs))
+    return P.chat_daily_alerts(P.replay_runs(obs), P.priced_chats(obs),
+                               chat_rows=obs.filter(H.priced()).select(*P.RUN_KEY))

@@ -69,15 +69,17 @@ def is_significant_move(pct: float = 5.0, avg_ratio: float = 0.95):
 
 
 def alerts_from_log(log: DataFrame, chats: DataFrame, pct: float = 5.0,
-                    avg_ratio: float = 0.95) -> DataFrame:
+                    avg_ratio: float = 0.95, chat_rows: DataFrame | None = None) -> DataFrame:
     """Significant logged rows, once per distinct chat that saw the good priced in that run.
 
     ``chats`` has (market, good_id, run_id, chat_id).  The join is on the run
-    key; a hot good's chat side is the large one, so it is salted.
+    key; a hot good's chat side is the large one, so it is salted.  When
+    ``chats`` is a distinct of ``chat_rows``, hot keys are counted on
+    ``chat_rows`` so the distinct is computed once.
     """
     sig = log.filter(is_significant_move(pct, avg_ratio)).select(
         *RUN_KEY, "price_from", "price_to", "avg_price")
-    return (salted_join(chats, sig, RUN_KEY, "inner", spread=["chat_id"])
+    return (salted_join(chats, sig, RUN_KEY, "inner", spread=["chat_id"], count_from=chat_rows)
             .select("market", "run_id", "chat_id", "good_id", "price_from", "price_to", "avg_price"))
 
 
@@ -88,7 +90,8 @@ def priced_chats(observations: DataFrame) -> DataFrame:
 
 def replay_alerts(observations: DataFrame) -> DataFrame:
     """Backtest: for every run, which chats would have been alerted about which goods."""
-    return alerts_from_log(replay_runs(observations), priced_chats(observations))
+    return alerts_from_log(replay_runs(observations), priced_chats(observations),
+                           chat_rows=observations.filter(priced()).select(*RUN_KEY))
 
 
 def store_rows(log: DataFrame) -> DataFrame:
@@ -210,13 +213,13 @@ def price_volatility(log: DataFrame) -> DataFrame:
             .filter(F.col("moves") > 0))
 
 
-def chat_daily_alerts(log: DataFrame, chats: DataFrame) -> DataFrame:
+def chat_daily_alerts(log: DataFrame, chats: DataFrame, chat_rows: DataFrame | None = None) -> DataFrame:
     """Backtest alerts per chat and local day: alerts, distinct goods and new goods.
 
     Sizes a daily digest per subscriber and shows which chats would be
     flooded on busy days.
     """
-    alerts = alerts_from_log(log, chats).join(
+    alerts = alerts_from_log(log, chats, chat_rows=chat_rows).join(
         log.select(*RUN_KEY, "load_date"), RUN_KEY, "inner")
     return alerts.groupBy("market", "chat_id", "load_date").agg(
         F.count(F.lit(1)).alias("alerts"),

@@ -36,12 +36,14 @@ def hot_keys(df: DataFrame, on, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 
 def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
                 spread=None, rows_per_task: int | None = None,
-                max_hot: int | None = None) -> DataFrame:
+                max_hot: int | None = None, count_from: DataFrame | None = None) -> DataFrame:
     """``big.join(small, on, how)`` with hot keys of ``big`` split across tasks.
 
     ``spread`` names the columns of ``big`` whose hash picks a row's salt
     (default: all columns of ``big``); the result is the same as the plain
-    join, row for row.
+    join, row for row.  ``count_from`` may give a cheaper table whose rows per
+    key are at least ``big``'s (e.g. the rows ``big`` is a distinct of), so
+    ``big`` itself is not computed twice; more salts than needed stay exact.
     """
     conf = big.sparkSession.conf
     if rows_per_task is None:
@@ -51,7 +53,7 @@ def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if how not in ("inner", "left", "left_outer", "leftouter"):
         raise ValueError(f"salting keeps results exact only for inner and left joins, not {how}")
     on = list(on)
-    found = hot_keys(big, on, rows_per_task, max_hot)
+    found = hot_keys(big if count_from is None else count_from, on, rows_per_task, max_hot)
     rows = found.collect()
     if not rows:
         return big.join(small, on, how)
