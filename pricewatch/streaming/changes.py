@@ -101,7 +101,8 @@ class StreamingChangeLog:
         seen = (chats.join(delivered, RUN_KEY, "inner")
                 .filter(F.col("batch_epoch") <= F.col("_delivered"))
                 .select(*RUN_KEY, "chat_id").distinct())
-        _write_once(alerts_from_log(changes, seen), os.path.join(self.alerts, f"b{epoch:010d}"))
+        alerts = alerts_from_log(changes, seen, chat_rows=chats.select(*RUN_KEY))
+        _write_once(alerts, os.path.join(self.alerts, f"b{epoch:010d}"))
 
     def start_alerts(self, trigger: dict):
         log = self.spark.readStream.schema(S.OUT_SCHEMA).parquet(self.log)
