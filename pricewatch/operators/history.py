@@ -119,3 +119,7 @@ MULTI_URL_GOODS_SQL = """
 SELECT market, good_id, count(DISTINCT url) AS urls FROM price_history
 WHERE price_from <> 0 GROUP BY market, good_id HAVING count(DISTINCT url) >= 2
 """
+
+SCAN_HISTORY_SQL = """
+SELECT good_id, market, title, price_from, url, load_date, load_time FROM price_history
+"""

@@ -96,3 +96,11 @@ def request_status_counts(request_files: DataFrame, markets: DataFrame) -> DataF
     skipped = d.filter(~F.col("_kept")).select("market", F.lit("skipped").alias("status"))
     return (statuses.unionByName(skipped).groupBy("market", "status")
             .agg(F.count(F.lit(1)).alias("files")))
+
+
+# Equivalent SQL over tables ``request_files`` and ``markets``, for tests.
+SCAN_REQUEST_FILES_SQL = """
+SELECT f.path, f.market, regexp_replace(f.text, '[\\r\\n]', '', 'g') AS text
+FROM request_files f JOIN markets m ON f.market = m.market
+WHERE regexp_extract(f.path, '([^/]*)/[^/]*$', 1) = m.request_dir AND f.path LIKE '%.json'
+"""
