@@ -166,3 +166,17 @@ SUCCESSFUL_RESPONSES_SQL = """
 SELECT market, run_id, request, status, body, fetched_at FROM responses
 WHERE status BETWEEN 200 AND 299
 """
+
+RESPONSE_ERRORS_SQL = """
+SELECT market, run_id, request, status, fetched_at, reason FROM (
+  SELECT r.*, CASE
+      WHEN NOT (r.status BETWEEN 200 AND 299) THEN 'http_status'
+      WHEN r.body = '' OR NOT json_valid(r.body) THEN 'bad_json'
+      WHEN coalesce(json_type(r.body, CASE m.layout WHEN 'items' THEN '$.items'
+                                                    ELSE '$.data.products' END), '') <> 'ARRAY' THEN 'no_list'
+      WHEN json_array_length(r.body, CASE m.layout WHEN 'items' THEN '$.items'
+                                                   ELSE '$.data.products' END) = 0 THEN 'empty_list'
+    END AS reason
+  FROM responses r JOIN markets m ON lower(r.market) = lower(m.market)) t
+WHERE reason IS NOT NULL
+"""
