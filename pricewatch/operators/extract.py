@@ -180,3 +180,53 @@ SELECT market, run_id, request, status, fetched_at, reason FROM (
   FROM responses r JOIN markets m ON lower(r.market) = lower(m.market)) t
 WHERE reason IS NOT NULL
 """
+
+
+# The typing rules stated again with DuckDB's JSON functions over tables
+# ``responses`` and ``markets``, for tests.
+EXTRACT_GOODS_SQL = r"""WITH ok AS (
+  SELECT r.market, r.run_id, r.request, m.layout, m.product_url_template AS tpl, r.body
+  FROM responses r JOIN markets m ON lower(r.market) = lower(m.market)
+  WHERE r.status BETWEEN 200 AND 299 AND r.body <> '' AND json_valid(r.body)),
+elems AS (
+  SELECT market, run_id, request, layout, tpl,
+         unnest(CAST(json_extract(body, CASE layout WHEN 'items' THEN '$.items' ELSE '$.data.products' END) AS JSON[])) AS e
+  FROM ok
+  WHERE json_type(body, CASE layout WHEN 'items' THEN '$.items' ELSE '$.data.products' END) = 'ARRAY'),
+f AS (
+  SELECT *,
+    CASE WHEN json_type(e, '$.goods.goodsId') = 'VARCHAR' THEN json_extract_string(e, '$.goods.goodsId') ELSE '' END AS a_id,
+    CASE WHEN json_type(e, '$.goods.title') = 'VARCHAR' THEN json_extract_string(e, '$.goods.title') ELSE '' END AS a_title,
+    CASE WHEN json_type(e, '$.goods.webUrl') = 'VARCHAR' THEN json_extract_string(e, '$.goods.webUrl') ELSE '' END AS a_url,
+    CASE WHEN json_type(e, '$.brand') = 'VARCHAR' THEN json_extract_string(e, '$.brand') ELSE '' END AS b_brand,
+    CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') ELSE '' END AS b_name,
+    CASE WHEN json_type(e, CASE layout WHEN 'items' THEN '$.priceFrom' ELSE '$.salePriceU' END)
+              IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN TRY_CAST(trim(json_extract_string(e, CASE layout WHEN 'items' THEN '$.priceFrom' ELSE '$.salePriceU' END)) AS DECIMAL(38, 18)) END AS p_dec,
+    CASE WHEN json_type(e, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN TRY_CAST(trim(json_extract_string(e, '$.id')) AS DECIMAL(38, 18)) END AS id_dec
+  FROM elems),
+g AS (
+  SELECT *,
+    CASE WHEN p_dec IS NOT NULL AND p_dec = floor(p_dec) AND p_dec BETWEEN -2147483648 AND 2147483647
+         THEN CAST(p_dec AS INTEGER) ELSE 0 END AS price,
+    CASE WHEN id_dec IS NOT NULL AND id_dec = floor(id_dec) AND id_dec BETWEEN -9223372036854775808 AND 9223372036854775807
+         THEN CAST(CAST(id_dec AS BIGINT) AS VARCHAR) ELSE '' END AS b_id
+  FROM f)
+SELECT market, run_id, request,
+  CASE layout WHEN 'items' THEN a_id ELSE b_id END AS good_id,
+  CASE layout WHEN 'items' THEN a_title ELSE b_brand || ' ' || b_name END AS title,
+  CASE layout WHEN 'items' THEN price ELSE CAST(trunc(price / 100) AS INTEGER) END AS price_from,
+  CASE layout WHEN 'items' THEN a_url ELSE replace(tpl, '{id}', b_id) END AS url
+FROM g
+"""
+
+EXTRACT_ITEMS_SQL = f"""
+SELECT g.* FROM ({EXTRACT_GOODS_SQL}) g JOIN markets m ON lower(g.market) = lower(m.market)
+WHERE m.layout = 'items'
+"""
+
+EXTRACT_PRODUCTS_SQL = f"""
+SELECT g.* FROM ({EXTRACT_GOODS_SQL}) g JOIN markets m ON lower(g.market) = lower(m.market)
+WHERE m.layout = 'products'
+"""
