@@ -11,6 +11,8 @@ An inverted index over a whole corpus has no bounds, so the search runs in block
   sets can have differences.  Similar sets therefore share a whole part (a failure
   needs a set that leaves most parts empty, less than one in a million).  Components
   over shared parts are the blocks; few unlike documents meet.
+* Parts of nothing but common elements, as of a passage that many documents share, are
+  left out where a document has enough other parts to meet every similar set.
 * Equal sets count once.  Blocks are dealt out in groups of bounded size, each of which
   also gets the block's first document, so that groups of one component find together.
 * Documents outside the largest component of their block are then compared with
@@ -30,11 +32,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pricewatch.llm.graph import components
-from pricewatch.llm.tables import id_hash, map_arrow, own_exchange, runs, stored
+from pricewatch.llm.tables import id_hash, likely_in, map_arrow, own_exchange, runs, stored
 from pricewatch.llm.words import BLANK_SPLIT, LOWER, Words, mix, words
 
-GROUP_DOCS = 128
-GROUP_ELEMENTS = 400_000
+GROUP_DOCS = 512
+GROUP_ELEMENTS = 1_000_000
+BUCKETS = 1 << 16
+COMMON = 8
 GROWTH = 1.5  # of the sizes that are cut into the same number of parts
 
 
@@ -74,28 +78,51 @@ class Parts:
         low = int(np.searchsorted(self.edges, -(-size * self.percent // 100), "right")) - 1
         return [b for b in range(max(low, 0), own + 1)]
 
-    def signatures(self, elements: np.ndarray) -> np.ndarray:
-        """One value for each part that holds elements, in each band."""
+    def signatures(self, elements: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """One value for each part that holds elements, in each band.
+
+        A similar set differs in at most ``most`` parts.  With more parts than that beside those
+        of common elements alone, one of the others is shared, and the latter are not needed.
+        """
+        most = len(elements) * (100 - self.percent) // self.percent
         out = []
         for band in self.bands(len(elements)):
             number = np.uint64(self.numbers[band])
             part = ((elements >> np.uint64(32)) * number) >> np.uint64(32)  # rises with the elements
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             label = part[first] + (np.uint64(band) << np.uint64(48))
-            out.append(mix(np.add.reduceat(mix(elements), first) + mix(label)))
+            values = mix(np.add.reduceat(mix(elements), first) + mix(label))
+            telling = ~np.logical_and.reduceat(common, first)
+            out.append(values[telling] if telling.sum() > most else values)
         return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def _common(docs: DataFrame, n: int) -> np.ndarray:
+    """Which of BUCKETS hash buckets hold elements far more often than most."""
+    def scan(batches):
+        sums = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for w in words(batch["text"], BLANK_SPLIT, LOWER):
+                sums += np.bincount((shingles(w, n)[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        yield pa.RecordBatch.from_pydict({"bucket": np.arange(BUCKETS, dtype=np.int32), "n": sums})
+
+    found = docs.select("text").mapInArrow(scan, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(BUCKETS)
+    sums[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return sums > COMMON * sums.mean()
+
+
 def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per row: the set's size, a 128-bit sum of it, and its signatures."""
-    parts = Parts(percent)
+    parts, common = Parts(percent), _common(docs, n)
 
     def scan(batch):
         for w in words(batch["text"], BLANK_SPLIT, LOWER):
             elements, first = shingles(w, n)
             sizes = np.diff(first)
             sums = [np.diff(np.concatenate([[np.uint64(0)], np.cumsum(x, dtype=np.uint64)])[first]) for x in (mix(elements), mix(~elements))]
-            signed = [parts.signatures(elements[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+            often = common[(elements % np.uint64(BUCKETS)).astype(np.int64)]
+            signed = [parts.signatures(elements[a:b], often[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
             ends = np.cumsum([0, *map(len, signed)]).astype(np.int32)
             signed = np.concatenate(signed) if signed else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -186,14 +213,16 @@ def near_copy_groups(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str
     # blocks: documents that share a part with others
     signed = known.select("id", F.explode("parts").alias("part"))
     shared = signed.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("part", "low")
-    meets = signed.join(own_exchange(shared, "part"), "part").where("low < id").select("id", "low").distinct()
+    shared = stored(shared, "shared")
+    meets = likely_in(signed, "part", shared, "part").join(own_exchange(shared, "part"), "part").where("low < id").select("id", "low").distinct()
     blocks = components(meets, "id", "low").withColumnRenamed("component", "block")
     members = copies.where("id = first.id and text_sum = first.text_sum").select("id", "text_sum", "n").distinct().join(blocks, "id")
     sizes = members.groupBy("block").agg(F.count("*").alias("docs"), F.sum("n").alias("elements"), F.min("id").alias("pivot")).where("docs > 1")
     groups = F.greatest(F.ceil(F.col("docs") / GROUP_DOCS), F.ceil(F.col("elements") / GROUP_ELEMENTS)).cast("int")
     sizes = sizes.select("block", groups.alias("groups"), "pivot")
     members = stored(members.join(own_exchange(sizes, "block"), "block"), "members")
-    texts = rows.join(members.select("id", "text_sum").distinct(), ["id", "text_sum"], "left_semi").dropDuplicates(["id", "text_sum"])
+    texts = stored(likely_in(rows, "id", members, "id").join(members.select("id", "text_sum").distinct(), ["id", "text_sum"], "left_semi")
+                   .dropDuplicates(["id", "text_sum"]), "texts")
 
     every = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     own = (id_hash("id") % F.col("groups")).cast("int")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 from pricewatch.session import fresh_dir
 
+FILTER_BITS = 1 << 27
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
@@ -33,6 +37,28 @@ def own_exchange(df: DataFrame, *keys: str) -> DataFrame:
     return df.withColumns({k: F.when(F.col(k).isNotNull(), F.col(k)) for k in keys})
 
 
+def likely_in(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose value may be among ``keys``, for a join that would otherwise shuffle all rows.
+
+    Every task holds a filter of FILTER_BITS bits, whatever the number of keys, so some other rows remain.
+    """
+    spark = df.sparkSession
+    at = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    found = (keys.select(F.floor(at / 32768).cast("int").alias("part"), (at % 32768).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in found:
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def present(place: pd.Series) -> pd.Series:
+        i = place.to_numpy()
+        return pd.Series((shared.value[i >> 3] >> (i & 7)) & 1 == 1)
+
+    return df.where(present(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))))
+
+
 def with_fields(df: DataFrame, fields: str) -> StructType:
     """The schema of ``df`` followed by more fields, given as DDL text."""
     return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
