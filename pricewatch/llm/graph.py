@@ -17,20 +17,19 @@ def _ordered(edges: DataFrame) -> DataFrame:
     return edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
+def _has_two_roots(edges: DataFrame) -> bool:
+    return not edges.groupBy("u").count().where("count > 1").isEmpty()
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Every node of a link with the smallest node reachable from it: ``id``, ``component``.
 
     Large-star and small-star steps in turn link each node's neighbours to its smallest
-    one until nothing changes.  Nodes without links are not listed.  Each round is written
-    to shared storage, and only its row count and sum reach the driver.
+    one until every link leads to the root of its component.  Nodes without links are not
+    listed.  Each round is written to shared storage.
     """
     edges = stored(_ordered(links.select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v"))), "links")
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            break
-        state = now
+    while not edges.join(edges.select(F.col("v").alias("u")).distinct(), "u", "left_semi").isEmpty() or _has_two_roots(edges):
         both = edges.union(edges.select("v", "u"))
         large = (both.join(_least(both.select("u", F.least("u", "v").alias("v"))), "u").where("v > u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pricewatch.llm.tables import id_hash, map_arrow, stored, with_fields
-from pricewatch.llm.words import BLANK_SPLIT, byte_table, words
+from pricewatch.llm.words import BLANK_SPLIT, byte_table, mix, words
 
 FEATURES = 384
 SEED = 20
@@ -51,24 +51,19 @@ def statistics(texts: pa.Array) -> np.ndarray:
             return np.bincount(doc, sums[w.end] - sums[w.start], n) / np.maximum(np.bincount(doc, length, n), 1)
 
         first, last = w.data[w.start], w.data[w.end - 1]
-        order = np.lexsort((w.hash, doc))
-        new = np.ones(len(order), bool)
-        new[1:] = (w.hash[order][1:] != w.hash[order][:-1]) | (doc[order][1:] != doc[order][:-1])
-        group = np.flatnonzero(new)
-        size = np.diff(np.append(group, len(order)))
-        most = np.zeros(n)
-        np.maximum.at(most, doc[order][group], size)
+        most, own = np.zeros(n), mix(doc.astype(np.uint64))
+        _, one, size = np.unique(w.hash ^ own, return_index=True, return_counts=True)
+        np.maximum.at(most, doc[one], size)
         again = np.zeros(len(doc))
         again[1:] = (w.hash[1:] == w.hash[:-1]) & (doc[1:] == doc[:-1])
-        pairs = w.hash[:-1] * np.uint64(3) + w.hash[1:]
-        pairs = np.unique(np.stack([doc[:-1].astype(np.uint64), pairs], 1).view("u8,u8").ravel()) if len(doc) > 1 else np.zeros(0, "u8,u8")
+        pair = np.unique((w.hash[:-1] * np.uint64(3) + w.hash[1:]) ^ own[:-1], return_index=True)[1]
         mean = per_word(length)
         out.append(np.stack([
             np.log1p(counts), mean, np.sqrt(np.maximum(per_word(length ** 2.0) - mean ** 2, 0)),
             share(UPPER), share(DIGIT), share(BEYOND), share(MARKS), share(SYMBOL),
             per_word(SYMBOL[last]), per_word((length == 1) & SYMBOL[first]), per_word(UPPER[first]), per_word(MARKS[last]),
-            np.bincount(doc[order][group], minlength=n) / some, most / some, per_word(again),
-            np.bincount(pairs["f0"].astype(int), minlength=n) / some if len(pairs) else np.zeros(n),
+            np.bincount(doc[one], minlength=n) / some, most / some, per_word(again),
+            np.bincount(doc[pair], minlength=n) / some,
             per_word(length <= 2), per_word(length >= 12)], 1))
     return np.concatenate(out) if out else np.zeros((0, 18))
 
