@@ -16,7 +16,7 @@ sets ``spark.sql.variant.allowDuplicateKeys`` for that.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from pricewatch.functions import json_text
 
@@ -31,29 +31,24 @@ def parse(text: Column) -> Column:
 
 
 _JSON_BLANKS = " \t\n\r"
-_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_LONG_FRACTION = r"\.[0-9]{18}[0-9]*[1-9]"  # beyond the digits of the decimal type
+
+
+# Closes the array that a document is parsed in; no document holds this text.
+_END = "end of document 7f1c0b9e52d84a63"
 
 
 def parse_document(text: Column) -> Column:
-    """Parse a whole document; text after the value makes it unparsed (null).
-
-    Spark's parser stops after the first complete value.  A document that is
-    exactly one value ends where its kind says: an object with ``}``, an
-    array with ``]``, a string with a quote, and a number or literal is the
-    whole trimmed text.  Documents that parse but break that rule carry text
-    after their value.  The one form this cannot see is two complete values
-    of the same kind in a row, such as ``{...}{...}``.  Texts that start and
-    end with matching brackets (nearly all answers) skip the trimming.
+    """Parse a whole document; anything but exactly one JSON value gives null.
+
+    Spark's parser stops after the first complete value.  The text is therefore
+    parsed as the first of two elements of an array, and the second must be the
+    end mark.  The lambda binds the parsed array, so each text is parsed once.
     """
-    v = F.try_parse_json(text)
-    t = F.btrim(text, F.lit(_JSON_BLANKS))
-    exact = ((text.startswith("{") & text.endswith("}")) | (text.startswith("[") & text.endswith("]")))
-    trimmed = (F.when(t.startswith("{"), t.endswith("}"))
-               .when(t.startswith("["), t.endswith("]"))
-               .when(t.startswith('"'), t.endswith('"') & (F.length(t) >= 2))
-               .otherwise(t.isin("true", "false", "null") | t.rlike(_JSON_NUMBER)))
-    whole = F.when(exact, F.lit(True)).otherwise(trimmed)
-    return F.when(whole, v)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.transform(F.array(pair), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
 def get(v: Column, path: str) -> Column:
@@ -72,7 +67,7 @@ def whole_number_or(v: Column, bounds=INT32, out_type: str = "int", default: int
     kind = F.schema_of_variant(v)
     numeric_or_text = (kind.isin("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
                        | kind.startswith("DECIMAL"))
-    d = F.try_variant_get(v, "$", "string").try_cast(_WIDE_DECIMAL)
+    d = wide_decimal(F.try_variant_get(v, "$", "string"))
     ok = numeric_or_text & d.isNotNull() & (d == F.floor(d)) & d.between(bounds[0], bounds[1])
     return F.when(ok, d.cast(out_type)).otherwise(F.lit(default).cast(out_type))
 
@@ -89,7 +84,9 @@ def text(v: Column) -> Column:
 
 
 def wide_decimal(text_col: Column) -> Column:
-    return text_col.try_cast(_WIDE_DECIMAL)
+    """The value of a text that is a JSON number, blanks around it allowed; else null."""
+    number = F.btrim(text_col, F.lit(_JSON_BLANKS))
+    return F.when(number.rlike(_JSON_NUMBER) & ~number.rlike(_LONG_FRACTION), number.try_cast(_WIDE_DECIMAL))
 
 
 def string_from(kind_col: Column, text_col: Column, default: str = "") -> Column:
@@ -111,11 +108,10 @@ def array_at(v: Column, path: str) -> Column:
 # -- canonical request text ------------------------------------------------
 
 # Texts whose canonical form Spark's Variant cannot give exactly: numbers with
-# a fraction, exponent, sign of zero or more digits than a decimal holds, and
-# escaped characters (Spark writes \u001F where \u001f is wanted).  A text
-# that does not end with the closer of its opening bracket may carry text
-# after the value, which only a strict parser rejects.
-_NEEDS_EXACT = r"[0-9][.eE]|-0|[0-9]{19,}|\\[bfu]"
+# a fraction, exponent, sign of zero or more digits than a decimal holds, escaped
+# characters (Spark writes \u001F where \u001f is wanted), and characters above
+# U+FFFF (Variant sorts keys by UTF-16 unit).
+_NEEDS_EXACT = r"[0-9][.eE]|-0|[0-9]{19,}|\\[bfu]|[\x{10000}-\x{10FFFF}]"
 
 
 def _canonical_exact_batch(texts: pd.Series) -> pd.Series:
@@ -127,21 +123,32 @@ def _canonical_exact_batch(texts: pd.Series) -> pd.Series:
 _canonical_exact = F.pandas_udf(_canonical_exact_batch, T.StringType()).asNondeterministic()
 
 
+def needs_exact(text: Column) -> Column:
+    """True for requests whose canonical form needs the exact Python helper."""
+    opens = F.btrim(text, F.lit(_JSON_BLANKS)).rlike(r"^[\[{]")
+    return F.coalesce(opens & text.rlike(_NEEDS_EXACT), F.lit(False))
+
+
+def canonical_plain(text: Column) -> Column:
+    """Canonical form of requests that do not need the exact helper (Variant keeps keys sorted)."""
+    opens = F.btrim(text, F.lit(_JSON_BLANKS)).rlike(r"^[\[{]")
+    return F.when(opens, F.coalesce(F.to_json(parse_document(text)), text)).otherwise(text)
+
+
 def canonical_request(text: Column) -> Column:
     """Compact JSON with sorted keys for object/array requests; other text unchanged.
 
-    Most requests take the JVM path (Variant keeps object keys sorted, so
-    ``to_json(try_parse_json(x))`` is already canonical).  Only texts matching
-    the patterns above are sent to the exact Python helper; every other row
-    passes it a null, so almost nothing crosses to Python.
+    Every row passes the Python step, most with a null.  For rows with wide columns
+    use :func:`with_canonical_request`.
     """
-    trimmed = F.trim(text)
-    opens_obj, opens_arr = trimmed.startswith("{"), trimmed.startswith("[")
-    bracketed = ((opens_obj & trimmed.endswith("}")) | (opens_arr & trimmed.endswith("]")))
-    needs_exact = (opens_obj | opens_arr) & (~bracketed | text.rlike(_NEEDS_EXACT))
-    # one parse per row: a failed parse gives a null text, which falls back
-    fast = F.when(bracketed, F.coalesce(F.to_json(F.try_parse_json(text)), text)).otherwise(text)
-    return F.coalesce(_canonical_exact(F.when(needs_exact, text)), fast)
+    return F.coalesce(_canonical_exact(F.when(needs_exact(text), text)), canonical_plain(text))
+
+
+def with_canonical_request(df: DataFrame, column: str = "request") -> DataFrame:
+    """``df`` with canonical requests; only rows that need the exact helper pass through Python."""
+    text = F.col(column)
+    plain = df.where(~needs_exact(text)).withColumn(column, canonical_plain(text))
+    return plain.unionByName(df.where(needs_exact(text)).withColumn(column, _canonical_exact(text)))
 
 
 # -- saved-search files ----------------------------------------------------

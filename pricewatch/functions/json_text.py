@@ -11,6 +11,9 @@ sends them only the rows that need them.
 from __future__ import annotations
 
 import json
+import re
+
+_HALF = re.compile("[\ud800-\udfff]")
 
 
 class RawNumber(str):
@@ -34,7 +37,12 @@ def loads(text: str):
 def _string(s: str) -> str:
     # Escapes only the quote, the backslash and control characters
     # (\n \r \t \b \f, else \u00xx in lower case); everything else stays as is.
-    return json.dumps(s, ensure_ascii=False)
+    return lone_halves_escaped(json.dumps(s, ensure_ascii=False))
+
+
+def lone_halves_escaped(s: str) -> str:
+    """Half of an escaped character pair is no text of its own: keep it as the escape it was."""
+    return _HALF.sub(lambda m: f"\\u{ord(m[0]):04x}", s)
 
 
 def canonical(value) -> str:
@@ -47,7 +55,9 @@ def canonical(value) -> str:
         return "[" + ",".join(canonical(v) for v in value) + "]"
     if isinstance(value, RawNumber):
         return str.__str__(value)
-    return json.dumps(value, ensure_ascii=False)
+    if isinstance(value, str):
+        return _string(value)
+    return json.dumps(value)
 
 
 def canonical_request(text: str | None) -> str | None:
@@ -79,17 +89,16 @@ def top_level(value, name: str):
 
 def first_in_document(value, name: str):
     """Value of the first key ``name`` met depth-first in document order."""
-    stack = [value]
+    stack = [(None, value)]
     while stack:
-        node = stack.pop()
+        key, node = stack.pop()
+        if key == name:
+            return node
+        # what a value holds comes before the key after it
         if isinstance(node, Pairs):
-            for k, v in node:
-                if k == name:
-                    return v
-            # not in this object itself: search its values in order
-            stack.extend(reversed([v for _, v in node]))
-        elif isinstance(node, list):
             stack.extend(reversed(node))
+        elif isinstance(node, list):
+            stack.extend((None, v) for v in reversed(node))
     return _MISSING
 
 
@@ -127,7 +136,7 @@ def describe_request_file(text: str | None) -> dict:
         out["chat_json"] = canonical(chat)
         out["chat_at_top"] = at_top
         if isinstance(chat, str) and not isinstance(chat, RawNumber):
-            out["chat_id"] = str(chat)
+            out["chat_id"] = lone_halves_escaped(chat)
     body, _ = find_key(value, "body")
     if body is not _MISSING:
         out["has_body"] = True
@@ -135,5 +144,5 @@ def describe_request_file(text: str | None) -> dict:
     else:
         url, _ = find_key(value, "url")
         if isinstance(url, str) and not isinstance(url, RawNumber):
-            out["request"] = str(url)
+            out["request"] = lone_halves_escaped(url)
     return out

@@ -224,6 +224,13 @@ def response_errors(spark, tables_dir):
     return X.response_errors(t.responses, t.markets)
 
 
+def stale_searches(spark, tables_dir):
+    """Saved searches whose answers failed in their three or more latest runs, to warn their owners."""
+    t = _tables(spark, tables_dir)
+    subs = U.load_subscriptions(t.request_files, t.markets)[0]
+    return X.stale_searches(t.responses.unionByName(t.later_responses), t.markets, subs)
+
+
 def ingest_responses(spark, tables_dir):
     """Write one successful answer per market, run and canonical request (error
     answers stored apart) and return the answers."""
@@ -299,7 +306,7 @@ def top_price_drops(spark, tables_dir):
 def silent_bargains(spark, tables_dir):
     """Unchanged prices well below average in the latest run, which never alert."""
     t = _tables(spark, tables_dir)
-    return Q.silent_bargains(C.price_deltas(C.compare_prices(_run_hits(t), t.price_history, "full")))
+    return Q.silent_bargains(C.price_deltas(C.compare_prices(_run_hits(t), t.price_history, "inner")))
 
 
 def _outbox_rows(t: Tables) -> DataFrame:
@@ -343,8 +350,9 @@ def write_outbox(spark, tables_dir):
     """Write the latest run's outbox partition and read it back."""
     t = _tables(spark, tables_dir)
     path = fresh_dir(spark, "outbox")
-    O.write_outbox(_outbox_rows(t), path)
-    return spark.read.parquet(path).select(*O.OUTBOX_COLUMNS)
+    runs = spark.createDataFrame(sorted(chosen_runs(t.observations).items()), "market string, run_id int")
+    O.write_outbox(_outbox_rows(t), path, runs)
+    return O.read_outbox(spark, path)
 
 
 def monitor_run(spark, tables_dir):

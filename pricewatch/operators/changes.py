@@ -32,9 +32,8 @@ def compare_prices(hits: DataFrame, history: DataFrame, how: str = "full") -> Da
     """Priced hits lined up with baselines of the same good.
 
     ``new_*`` columns come from the hit, ``old_*`` and ``avg_price`` from the
-    baseline.  ``how="full"`` keeps unmatched rows of both sides.  Inner and
-    left matches are salted, so a good in most subscribers' answers is
-    spread over several tasks.
+    baseline.  ``how="full"`` keeps unmatched rows of both sides.  Matches are
+    salted, so a good in most subscribers' answers is spread over several tasks.
     """
     new = hits.filter(priced()).select(
         *KEY, "run_id", "chat_id", F.col("title").alias("new_title"),
@@ -42,9 +41,11 @@ def compare_prices(hits: DataFrame, history: DataFrame, how: str = "full") -> Da
     old = baseline_for(history, hits).select(
         *KEY, F.col("title").alias("old_title"), F.col("price_from").alias("old_price"),
         F.col("url").alias("old_url"), "avg_price")
-    if how in ("inner", "left"):
-        return salted_join(new, old, list(KEY), how)
-    return new.join(old, list(KEY), how)
+    matched = salted_join(new, old, list(KEY), "inner" if how == "inner" else "left")
+    if how != "full":
+        return matched
+    # goods that the run saw only unpriced; the hits are reduced to keys before the shuffle
+    return matched.unionByName(old.join(new.select(*KEY).distinct(), list(KEY), "left_anti"), allowMissingColumns=True)
 
 
 def price_deltas(compared: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ list give no rows; bad fields give typed defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pricewatch.functions import json as J
 from pricewatch.functions.goods import major_units, product_title, product_url
@@ -149,17 +149,47 @@ def extract_goods(responses: DataFrame, markets: DataFrame, layouts=None, custom
     return hits
 
 
+def failure_reason(layout: Column, status: Column, body: Column) -> Column:
+    """Why an answer yields no goods (the first reason that applies), null if it yields some."""
+    def of(doc):
+        goods = layout_list(doc, layout)
+        return (F.when(doc.isNull(), F.lit("bad_json")).when(goods.isNull(), F.lit("no_list"))
+                .when(F.size(goods) == 0, F.lit("empty_list")))
+    # the lambda binds the parsed document, so it is parsed once
+    return F.when(~status.between(200, 299), F.lit("http_status")).otherwise(
+        F.transform(F.array(J.parse_document(body)), of)[0])
+
+
 def response_errors(responses: DataFrame, markets: DataFrame) -> DataFrame:
     """Answers that yield no goods, with the first reason that applies."""
-    r = with_layout(responses, markets).withColumn("_doc", J.parse_document(F.col("body")))
-    body_ok = F.col("_doc").isNotNull()
-    lst = layout_list(F.col("_doc"), F.col("layout"))
-    reason = (F.when(~F.col("status").between(200, 299), F.lit("http_status"))
-              .when(~body_ok, F.lit("bad_json"))
-              .when(lst.isNull(), F.lit("no_list"))
-              .when(F.size(lst) == 0, F.lit("empty_list")))
-    return (r.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("market", "run_id", "request", "status", "fetched_at", "reason"))
+    reason = failure_reason(F.col("layout"), F.col("status"), F.col("body"))
+    # exploding keeps the filter on the reason from repeating the parse
+    return with_layout(responses, markets).select(
+        "market", "run_id", "request", "status", "fetched_at",
+        F.explode(F.filter(F.array(reason), lambda r: r.isNotNull())).alias("reason"))
+
+
+def stale_searches(responses: DataFrame, markets: DataFrame, subscriptions: DataFrame, n: int = 3) -> DataFrame:
+    """Subscriptions whose search failed in at least ``n`` of its latest answered runs in a row.
+
+    A run fails if every answer to the search in it failed; runs without an answer are
+    passed over.  ``reason`` is that of the last failed answer.
+    """
+    reason = failure_reason(F.col("layout"), F.col("status"), F.col("body"))
+    answers = J.with_canonical_request(with_layout(responses, markets).select(
+        "market", "run_id", "request", "fetched_at", F.explode(F.array(reason)).alias("reason")))
+    last = F.min(F.struct((-F.unix_micros("fetched_at")).alias("_latest"), "reason"))["reason"]
+    runs = answers.groupBy("market", "request", "run_id").agg(
+        F.every(F.col("reason").isNotNull()).alias("failed"), last.alias("reason"))
+    search = Window.partitionBy("market", "request")  # a row per run at most
+    recovered = F.max(F.when(~F.col("failed"), F.col("run_id"))).over(search)
+    streaks = (runs.withColumn("_ok", recovered).where("_ok is null or run_id > _ok")
+               .groupBy("market", "request").agg(
+                   F.count("*").alias("failed_runs"), F.min("run_id").alias("first_run"),
+                   F.max("run_id").alias("last_run"), F.max_by("reason", "run_id").alias("reason"))
+               .where(F.col("failed_runs") >= n))
+    return (subscriptions.join(streaks, ["market", "request"])
+            .select("market", "chat_id", "request", "failed_runs", "first_run", "last_run", "reason"))
 
 
 SUCCESSFUL_RESPONSES_SQL = """

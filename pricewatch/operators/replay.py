@@ -69,18 +69,19 @@ def is_significant_move(pct: float = 5.0, avg_ratio: float = 0.95):
 
 
 def alerts_from_log(log: DataFrame, chats: DataFrame, pct: float = 5.0,
-                    avg_ratio: float = 0.95, chat_rows: DataFrame | None = None) -> DataFrame:
+                    avg_ratio: float = 0.95, chat_rows: DataFrame | None = None, keep=()) -> DataFrame:
     """Significant logged rows, once per distinct chat that saw the good priced in that run.
 
     ``chats`` has (market, good_id, run_id, chat_id).  The join is on the run
     key; a hot good's chat side is the large one, so it is salted.  When
     ``chats`` is a distinct of ``chat_rows``, hot keys are counted on
-    ``chat_rows`` so the distinct is computed once.
+    ``chat_rows`` so the distinct is computed once.  ``keep`` names further
+    columns of ``log`` to return.
     """
     sig = log.filter(is_significant_move(pct, avg_ratio)).select(
-        *RUN_KEY, "price_from", "price_to", "avg_price")
+        *RUN_KEY, "price_from", "price_to", "avg_price", *keep)
     return (salted_join(chats, sig, RUN_KEY, "inner", spread=["chat_id"], count_from=chat_rows)
-            .select("market", "run_id", "chat_id", "good_id", "price_from", "price_to", "avg_price"))
+            .select("market", "run_id", "chat_id", "good_id", "price_from", "price_to", "avg_price", *keep))
 
 
 def priced_chats(observations: DataFrame) -> DataFrame:
@@ -198,7 +199,7 @@ WHERE b.later_first < o.ingested_at
 
 
 def price_volatility(log: DataFrame) -> DataFrame:
-    """Per good: logged runs, price moves, and its largest fall and rise in percent.
+    """Per good: logged runs, price moves, and its largest fall and rise in percent (null if it never fell or rose).
 
     Goods that move often or far flood their subscribers with alerts; this
     ranks them over the whole archive.  Only goods with at least one move
@@ -208,8 +209,8 @@ def price_volatility(log: DataFrame) -> DataFrame:
     return (log.groupBy(*KEY).agg(
                 F.count(F.lit(1)).alias("logged"),
                 F.count("price_from").alias("moves"),
-                F.max(move).alias("max_fall_pct"),
-                F.max(-move).alias("max_rise_pct"))
+                F.max(F.when(move > 0, move)).alias("max_fall_pct"),
+                F.max(F.when(move < 0, -move)).alias("max_rise_pct"))
             .filter(F.col("moves") > 0))
 
 
@@ -219,8 +220,7 @@ def chat_daily_alerts(log: DataFrame, chats: DataFrame, chat_rows: DataFrame | N
     Sizes a daily digest per subscriber and shows which chats would be
     flooded on busy days.
     """
-    alerts = alerts_from_log(log, chats, chat_rows=chat_rows).join(
-        log.select(*RUN_KEY, "load_date"), RUN_KEY, "inner")
+    alerts = alerts_from_log(log, chats, chat_rows=chat_rows, keep=["load_date"])
     return alerts.groupBy("market", "chat_id", "load_date").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.countDistinct("good_id").alias("goods"),
@@ -229,8 +229,8 @@ def chat_daily_alerts(log: DataFrame, chats: DataFrame, chat_rows: DataFrame | N
 
 PRICE_VOLATILITY_SQL = f"""
 SELECT market, good_id, count(*) AS logged, count(price_from) AS moves,
-       max((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to)) AS max_fall_pct,
-       max(-((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to))) AS max_rise_pct
+       max((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to)) FILTER (WHERE price_to < price_from) AS max_fall_pct,
+       max(-((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to))) FILTER (WHERE price_to > price_from) AS max_rise_pct
 FROM ({REPLAY_RUNS_SQL}) l GROUP BY market, good_id HAVING count(price_from) > 0
 """
 

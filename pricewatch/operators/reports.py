@@ -131,10 +131,10 @@ def approx_distinct_goods(observations: DataFrame, rsd: float = 0.01) -> DataFra
             .agg(F.approx_count_distinct("good_id", rsd).cast("double").alias("goods_est")))
 
 
-def approx_chat_reach(observations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct chats that saw each priced good."""
+def approx_chat_reach(observations: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimate of distinct chats that saw each priced good; the sketch of a rarely seen good stays small."""
     return (observations.filter(priced()).groupBy(*KEY)
-            .agg(F.approx_count_distinct("chat_id", rsd).cast("double").alias("chats_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("chat_id", log_buckets)).cast("double").alias("chats_est")))
 
 
 def _changes_sql():

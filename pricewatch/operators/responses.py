@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from pricewatch.functions.json import canonical_request
+from pricewatch.functions.json import canonical_request, with_canonical_request
 from pricewatch.operators.extract import successful_responses
 
 
@@ -33,7 +33,7 @@ def ingest_responses(responses: DataFrame) -> DataFrame:
     widest rows, with their bodies) are shuffled only once.  A search has at
     most one answer per run plus retries, so no partition key is hot.
     """
-    ok = successful_responses(responses).withColumn("request", canonical_request(F.col("request")))
+    ok = with_canonical_request(successful_responses(responses))
     pick = F.min(F.struct((-F.unix_micros("fetched_at")).alias("_neg_ts"), "body", "status",
                           "fetched_at"))
     return (ok.repartition("market", "request")

@@ -26,7 +26,7 @@ def latest_runs(df: DataFrame) -> dict:
 def chosen_runs(df: DataFrame, run=None) -> dict:
     if isinstance(run, dict):
         return {m: int(r) for m, r in run.items()}
-    return latest_runs(df)
+    return {m: latest if run is None else int(run) for m, latest in latest_runs(df).items()}
 
 
 def run_condition(choice: dict):

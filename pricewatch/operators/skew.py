@@ -7,9 +7,9 @@ each into ``ceil(rows / rows_per_task)`` salts, spreads the large side's rows
 of that key over the salts and replicates the small side's few rows of that
 key once per salt.  Keys below the threshold join as usual (salt 0).
 
-The hot-key table is fetched once (at most ``max_hot`` rows, the keys with
-most rows) and broadcast into both sides; a hot key past that bound is simply
-joined unsalted, so no row is ever dropped.  When no key is hot the join is
+The hot-key table is written once to shared storage.  It has at most
+``rows / rows_per_task`` rows; up to ``BROADCAST_KEYS`` it is broadcast, beyond
+that joined, where adaptive execution splits its large partitions.  When no key is hot the join is
 planned as a plain join.  Only inner and left joins (large side
 on the left) are salted: replicating the small side is exact for them, while
 a full or right join would repeat unmatched small-side rows.
@@ -19,24 +19,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from pricewatch.session import fresh_dir
+
 DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_MAX_HOT = 10_000
-# Session settings that override the defaults, e.g. to size salts for a cluster.
+BROADCAST_KEYS = 500_000
+# Session setting that overrides the default, e.g. to size salts for a cluster.
 ROWS_PER_TASK_CONF = "pricewatch.skew.rowsPerTask"
-MAX_HOT_CONF = "pricewatch.skew.maxHotKeys"
 
 
-def hot_keys(df: DataFrame, on, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-             max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
+def hot_keys(df: DataFrame, on, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """(on..., _salts): keys of ``df`` with more than ``rows_per_task`` rows."""
     counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.filter(F.col("_rows") > rows_per_task).orderBy(F.col("_rows").desc()).limit(max_hot)
+    hot = counts.filter(F.col("_rows") > rows_per_task)
     return hot.select(*on, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts"))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
                 spread=None, rows_per_task: int | None = None,
-                max_hot: int | None = None, count_from: DataFrame | None = None) -> DataFrame:
+                count_from: DataFrame | None = None) -> DataFrame:
     """``big.join(small, on, how)`` with hot keys of ``big`` split across tasks.
 
     ``spread`` names the columns of ``big`` whose hash picks a row's salt
@@ -48,16 +48,18 @@ def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     conf = big.sparkSession.conf
     if rows_per_task is None:
         rows_per_task = int(conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
-    if max_hot is None:
-        max_hot = int(conf.get(MAX_HOT_CONF, str(DEFAULT_MAX_HOT)))
     if how not in ("inner", "left", "left_outer", "leftouter"):
         raise ValueError(f"salting keeps results exact only for inner and left joins, not {how}")
     on = list(on)
-    found = hot_keys(big if count_from is None else count_from, on, rows_per_task, max_hot)
-    rows = found.collect()
-    if not rows:
+    found = hot_keys(big if count_from is None else count_from, on, rows_per_task)
+    path = fresh_dir(big.sparkSession, "hot_keys")
+    found.write.parquet(path)
+    hot = big.sparkSession.read.schema(found.schema).parquet(path)
+    keys = hot.count()
+    if not keys:
         return big.join(small, on, how)
-    hot = F.broadcast(big.sparkSession.createDataFrame(rows, found.schema))
+    if keys <= BROADCAST_KEYS:
+        hot = F.broadcast(hot)
     spread = list(spread or big.columns)
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     b = (big.join(hot, on, "left")

@@ -29,7 +29,7 @@ def load_subscriptions(request_files: DataFrame, markets: DataFrame, out_dir: st
     path = os.path.join(out_dir, "subscriptions")
     _overwrite(subs, path, "market")
     spark = request_files.sparkSession
-    return spark.read.parquet(path).select("market", "chat_id", "request")
+    return spark.read.schema("market string, chat_id string, request string").parquet(path).select("market", "chat_id", "request")
 
 
 def ingest_responses(responses: DataFrame, out_dir: str) -> DataFrame:

@@ -9,18 +9,18 @@ from pricewatch.operators.replay import replay_runs, store_rows
 from pricewatch.plans.monitor import record_rows
 from pricewatch.schemas import HISTORY, STORE_ROW_COLUMNS
 from pricewatch.sources.history_store import HistoryStore
+from pricewatch.sources.partitions import read_partitions, replace_partitions
 
 
 def backfill_history(observations: DataFrame, path: str) -> DataFrame:
     """Write the store the archive's change log implies, replacing earlier rebuilds.
 
     The rebuild is written partitioned by market with dynamic partition
-    overwrite, so rebuilding one market's archive leaves the others alone.
+    overwrite, so rebuilding one market's archive leaves the others alone, and a
+    market whose archive has no priced row is emptied.
     """
-    rows = store_rows(replay_runs(observations))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("market").parquet(path))
-    return rows.sparkSession.read.schema(HISTORY).parquet(path).select(*STORE_ROW_COLUMNS)
+    replace_partitions(store_rows(replay_runs(observations)), observations.select("market"), path)
+    return read_partitions(observations.sparkSession, path, HISTORY, "good_id").select(*STORE_ROW_COLUMNS)
 
 
 def observed_stamps(observations: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ TABLES = {
     "responses": RESPONSES,
     "price_history": HISTORY,
     "observations": OBSERVATIONS,
+    "later_responses": RESPONSES,
 }
 
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]

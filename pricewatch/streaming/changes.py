@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricewatch.operators.replay import RUN_KEY, alerts_from_log, reduce_runs
+from pricewatch.operators.skew import salted_join
 from pricewatch.schemas import CHANGE_LOG_COLUMNS
 from pricewatch.sources.history_store import _exists
 from pricewatch.streaming import state as S
@@ -98,7 +99,7 @@ class StreamingChangeLog:
                  .parquet(self.chats).filter(cond))
         # chats of the epochs up to the one that delivered the run; later ones were late
         delivered = changes.select(*RUN_KEY, F.col("batch_epoch").alias("_delivered"))
-        seen = (chats.join(delivered, RUN_KEY, "inner")
+        seen = (salted_join(chats, delivered, RUN_KEY, "inner", spread=["chat_id"])
                 .filter(F.col("batch_epoch") <= F.col("_delivered"))
                 .select(*RUN_KEY, "chat_id").distinct())
         alerts = alerts_from_log(changes, seen, chat_rows=chats.select(*RUN_KEY))
@@ -129,9 +130,11 @@ class StreamingChangeLog:
         return out.filter(F.col("kind") == "late").agg(F.sum("late_rows")).first()[0] or 0
 
     def alert_rows(self) -> DataFrame:
-        return (self.spark.read.schema(", ".join(f"{c} {t}" for c, t in [
-            ("market", "string"), ("run_id", "int"), ("chat_id", "string"), ("good_id", "string"),
-            ("price_from", "int"), ("price_to", "int"), ("avg_price", "int")]))
+        schema = ("market string, run_id int, chat_id string, good_id string, price_from int, "
+                  "price_to int, avg_price int")
+        if not _exists(self.spark, self.alerts):
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema)
             .option("recursiveFileLookup", "true").parquet(self.alerts).select(*ALERT_COLUMNS))
 
 

@@ -19,6 +19,7 @@ from pricewatch.operators import snapshot as N
 from pricewatch.operators import subscriptions as U
 from pricewatch.schemas import RESPONSES
 from pricewatch.sources.history_store import _exists
+from pricewatch.sources.partitions import read_partitions, replace_partitions
 
 RESPONSE_COLUMNS = [f.name for f in RESPONSES.fields]
 SNAPSHOT_SCHEMA = ("market string, run_id int, chat_id string, good_id string, title string, "
@@ -61,7 +62,8 @@ class StreamingSnapshot:
         merged = merged.select(*RESPONSE_COLUMNS).checkpoint(eager=True)
         _overwrite_partitions(merged, self.answers)
         hits = N.priced_hits(N.flatten_goods(merged, subs, markets))
-        _overwrite_partitions(hits, self.snapshot)
+        # a run whose answers list nothing any more loses its earlier hits
+        replace_partitions(hits, batch.select("market", "run_id"), self.snapshot)
 
     def start(self, responses: DataFrame, trigger: dict):
         return (responses.writeStream.foreachBatch(self._batch)
@@ -74,6 +76,5 @@ class StreamingSnapshot:
     def rows(self) -> DataFrame:
         if not _exists(self.spark, self.snapshot):
             return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        return (self.spark.read.parquet(self.snapshot)
-                .select("market", F.col("run_id").cast("int"), "chat_id", "good_id", "title",
-                        "price_from", "url"))
+        return (read_partitions(self.spark, self.snapshot, SNAPSHOT_SCHEMA, "chat_id")
+                .select("market", "run_id", "chat_id", "good_id", "title", "price_from", "url"))
