@@ -37,8 +37,9 @@ from pricewatch.llm.words import BLANK_SPLIT, LOWER, Words, mix, words
 
 GROUP_DOCS = 512
 GROUP_ELEMENTS = 1_000_000
-BUCKETS = 1 << 16
-COMMON = 8
+BUCKETS = 1 << 20
+CHUNKS = 256
+COMMON = 4
 GROWTH = 1.5  # of the sizes that are cut into the same number of parts
 
 
@@ -99,17 +100,28 @@ class Parts:
 
 def _common(docs: DataFrame, n: int) -> np.ndarray:
     """Which of BUCKETS hash buckets hold elements far more often than most."""
+    names = ["chunk", "counts"]
+
     def scan(batches):
         sums = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for w in words(batch["text"], BLANK_SPLIT, LOWER):
                 sums += np.bincount((shingles(w, n)[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        yield pa.RecordBatch.from_pydict({"bucket": np.arange(BUCKETS, dtype=np.int32), "n": sums})
+        yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array([x.tobytes() for x in np.split(sums, CHUNKS)])], names=names)
 
-    found = docs.select("text").mapInArrow(scan, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    sums = np.zeros(BUCKETS)
-    sums[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    return sums > COMMON * sums.mean()
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(*(batch[c].to_pylist() for c in names), strict=True):
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, np.int64)
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()])], names=names)
+
+    found = docs.select("text").mapInArrow(scan, "chunk int, counts binary").repartition("chunk").mapInArrow(add, "chunk int, counts binary")
+    sums = np.zeros((CHUNKS, BUCKETS // CHUNKS), np.int64)
+    for row in found.collect():
+        sums[row["chunk"]] = np.frombuffer(row["counts"], np.int64)
+    return sums.ravel() > max(COMMON * sums.mean(), 20)
 
 
 def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
