@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pricewatch.llm.tables import stored, with_fields
-from pricewatch.llm.words import BLANK_SPLIT, Words, words
+from pricewatch.llm.words import BLANK_SPLIT, Kept, Words, words
 
 END = 0
-_TOKENS: dict[str, "WordTokens"] = {}  # a Python worker keeps what it has learned for its next task
+_TOKENS: dict[str, "WordTokens"] = Kept()  # a Python worker keeps what it has learned for its next task
 
 
 class WordTokens:

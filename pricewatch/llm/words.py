@@ -18,7 +18,16 @@ import pyarrow as pa
 SLICE_BYTES = 2 << 20
 LONG_WORD = 256
 BASE, STEP = 0x9E3779B97F4A7C15 | 5, 0xD6E8FEB86659FD93 | 1
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+class Kept(dict):
+    """What a process has worked out; it stays behind when functions are sent to executors."""
+
+    def __reduce__(self):
+        return Kept, ()
+
+
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = Kept()
 
 
 def byte_table(chars: bytes) -> np.ndarray:
