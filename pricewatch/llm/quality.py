@@ -2,8 +2,8 @@
 
 Statistics of a document (lengths, shares of symbols, repetition) are mapped to
 random cosine features, whose products approximate a Gaussian kernel.  Ridge
-regression on them is solved from normal equations that each partition sums, and
-isotonic calibration turns its output into a probability.
+regression on them is solved from normal equations that are summed in each partition
+and then across them, and isotonic calibration turns its output into a probability.
 
 Statistics cover every text whole and are computed once.  The fit takes at most
 ``sample_rows`` labelled rows, drawn by a hash of the id.  Null and empty texts
@@ -13,6 +13,8 @@ is absent, the score is the share of label 1 (0.5 without labels).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -106,6 +108,31 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), float).reshape(len(column), -1)
 
 
+def _summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of what ``measure`` gives for all batches, as one matrix however many partitions there are."""
+    schema = "line int, sums binary"
+
+    def batch_of(sums):
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], names=["line", "sums"])
+
+    def within(batches):
+        total = sum((measure(batch) for batch in batches if batch.num_rows), np.zeros(shape))
+        if total.any():
+            yield batch_of(dict(enumerate(total)))
+
+    def across(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for line, values in zip(batch["line"].to_pylist(), batch["sums"].to_pylist(), strict=True):
+                sums[line] = sums.get(line, 0) + np.frombuffer(values)
+        yield batch_of(sums)
+
+    total = np.zeros(shape)
+    for row in rows.mapInArrow(within, schema).repartition(SPLITS, "line").mapInArrow(across, schema).collect():
+        total[row["line"]] = np.frombuffer(row["sums"])
+    return total
+
+
 def document_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Columns of ``docs`` other than the text, with ``stats``; written once, as fitting and scoring both read it."""
     columns = [c for c in docs.columns if c not in (text_col, "stats")]
@@ -130,41 +157,28 @@ def fit_quality(labelled: DataFrame, sample_rows: int = 200_000, id_col: str = "
               .select("stats", F.col(label_col).cast("double").alias("label"), (F.xxhash64(id_col, F.lit(1)) % 5 == 0).alias("check"))
               .repartition(SPLITS, F.xxhash64("stats")))
 
-    def moments(batches):
-        total = np.zeros((3, 18))
-        for batch in batches:
-            x = _matrix(batch["stats"]) if batch.num_rows else np.zeros((0, 18))
-            total += [np.full(18, len(x)), x.sum(0), (x ** 2).sum(0)]
-        yield pa.RecordBatch.from_pydict({"sums": [total.ravel().tolist()]})
+    def moments(batch):
+        x = _matrix(batch["stats"])
+        return np.stack([np.full(18, len(x)), x.sum(0), (x ** 2).sum(0)])
 
-    sums = np.sum([r[0] for r in sample.mapInArrow(moments, "sums array<double>").collect()], 0).reshape(3, 18)
+    sums = _summed(sample, moments, (3, 18))
     mean = sums[1] / sums[0]
     model = QualityModel(mean, np.sqrt(np.maximum(sums[2] / sums[0] - mean ** 2, 0)))
 
-    def normal(batches):
-        total = np.zeros((FEATURES + 1, FEATURES + 2))
-        for batch in batches:
-            if batch.num_rows:
-                x = model.features(_matrix(batch["stats"]))
-                total += x.T @ np.column_stack([x, batch["label"].to_numpy()])
-        yield pa.RecordBatch.from_pydict({"sums": [total.ravel().tolist()]})
+    def normal(batch):
+        x = model.features(_matrix(batch["stats"]))
+        return x.T @ np.column_stack([x, batch["label"].to_numpy()])
 
-    parts = sample.where("not check").mapInArrow(normal, "sums array<double>").collect()
-    both = np.sum([r[0] for r in parts], 0).reshape(FEATURES + 1, FEATURES + 2)
+    both = _summed(sample.where("not check"), normal, (FEATURES + 1, FEATURES + 2))
     gram = both[:, :-1] + RIDGE * np.eye(FEATURES + 1) * max(both[-1, -2], 1) / FEATURES
     model.weights = np.linalg.solve(gram, both[:, -1])
 
-    def bins(batches):
-        total = np.zeros((3, BINS))
-        for batch in batches:
-            if batch.num_rows:
-                raw = model.raw(_matrix(batch["stats"]))
-                at = np.clip((raw + 0.5) / 2 * BINS, 0, BINS - 1).astype(int)
-                total += [np.bincount(at, w, BINS) for w in (np.ones(len(at)), batch["label"].to_numpy(), raw)]
-        yield pa.RecordBatch.from_pydict({"sums": [total.ravel().tolist()]})
-
-    parts = sample.where("check").mapInArrow(bins, "sums array<double>").collect()
-    total, positives, raw = np.sum([r[0] for r in parts], 0).reshape(3, BINS)
+    def bins(batch):
+        raw = model.raw(_matrix(batch["stats"]))
+        at = np.clip((raw + 0.5) / 2 * BINS, 0, BINS - 1).astype(int)
+        return np.stack([np.bincount(at, w, BINS) for w in (np.ones(len(at)), batch["label"].to_numpy(), raw)])
+
+    total, positives, raw = _summed(sample.where("check"), bins, (3, BINS))
     full = total > 0
     if full.any():
         model.points = isotonic(raw[full] / total[full], total[full], positives[full])
