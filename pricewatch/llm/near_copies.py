@@ -11,6 +11,8 @@ An inverted index over a whole corpus has no bounds, so the search runs in block
   sets can have differences.  Similar sets therefore share a whole part (a failure
   needs a set that leaves most parts empty, less than one in a million).  Components
   over shared parts are the blocks; few unlike documents meet.
+* A document stays only if it shares as many parts with others as a similar set would; one
+  that merely quotes a passage shares fewer.
 * Parts of nothing but common elements, as of a passage that many documents share, are
   left out where a document has enough other parts to meet every similar set.
 * Equal sets count once.  Blocks are dealt out in groups of bounded size, each of which
@@ -79,14 +81,14 @@ class Parts:
         low = int(np.searchsorted(self.edges, -(-size * self.percent // 100), "right")) - 1
         return [b for b in range(max(low, 0), own + 1)]
 
-    def signatures(self, elements: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """One value for each part that holds elements, in each band.
+    def signatures(self, elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One value for each part that holds elements, in each band, and how many of these a similar set shares at least.
 
         A similar set differs in at most ``most`` parts.  With more parts than that beside those
         of common elements alone, one of the others is shared, and the latter are not needed.
         """
         most = len(elements) * (100 - self.percent) // self.percent
-        out = []
+        out, needs = [], []
         for band in self.bands(len(elements)):
             number = np.uint64(self.numbers[band])
             part = ((elements >> np.uint64(32)) * number) >> np.uint64(32)  # rises with the elements
@@ -95,7 +97,8 @@ class Parts:
             values = mix(np.add.reduceat(mix(elements), first) + mix(label))
             telling = ~np.logical_and.reduceat(common, first)
             out.append(values[telling] if telling.sum() > most else values)
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+            needs.append(np.full(len(out[-1]), max(len(out[-1]) - most, 1), np.int32))
+        return (np.concatenate(out), np.concatenate(needs)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 
 def _common(docs: DataFrame, n: int) -> np.ndarray:
@@ -135,13 +138,14 @@ def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             sums = [np.diff(np.concatenate([[np.uint64(0)], np.cumsum(x, dtype=np.uint64)])[first]) for x in (mix(elements), mix(~elements))]
             often = common[(elements % np.uint64(BUCKETS)).astype(np.int64)]
             signed = [parts.signatures(elements[a:b], often[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-            ends = np.cumsum([0, *map(len, signed)]).astype(np.int32)
-            signed = np.concatenate(signed) if signed else np.zeros(0, np.uint64)
+            ends = np.cumsum([0, *(len(values) for values, _ in signed)]).astype(np.int32)
+            values, needs = (np.concatenate(x) for x in zip(*signed, strict=True)) if signed else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
+            parts_of = pa.StructArray.from_arrays([pa.array(values.view(np.int64)), pa.array(needs)], names=["part", "need"])
             yield pa.RecordBatch.from_arrays(
                 [*[batch[c].slice(w.rows.start, len(sizes)) for c in ("id", "text_sum")], pa.array(sizes.astype(np.int64)), *[pa.array(s.view(np.int64)) for s in sums],
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(signed.view(np.int64)))], names=["id", "text_sum", "n", "sum1", "sum2", "parts"])
+                 pa.ListArray.from_arrays(pa.array(ends), parts_of)], names=["id", "text_sum", "n", "sum1", "sum2", "parts"])
 
-    return map_arrow(docs, scan, "id long, text_sum long, n long, sum1 long, sum2 long, parts array<long>")
+    return map_arrow(docs, scan, "id long, text_sum long, n long, sum1 long, sum2 long, parts array<struct<part: long, need: int>>")
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int, joined: list[int]) -> list[tuple[int, int]]:
@@ -207,6 +211,23 @@ def _search(groups: DataFrame, n: int, percent: int) -> DataFrame:
     return laid.select("block", "part", "id", "component", "text").mapInArrow(scan, "a long, b long")
 
 
+def _with_shared_parts(sets: DataFrame) -> DataFrame:
+    """Parts (``id``, ``part``, ``need``) that other documents hold too, of documents with enough of them for a similar set.
+
+    Documents that merely quote the same passage share a few parts and go here.
+    """
+    def enough(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("id", "need").count().where("count >= need").select("id").distinct()
+
+    shared = stored(sets.select(F.explode("parts.part").alias("part")).groupBy("part").count().where("count > 1").select("part"), "shared")
+    signed = sets.select("id", F.explode("parts").alias("p")).select("id", "p.part", "p.need")
+    likely = likely_in(signed, "part", shared, "part")
+    # a document's parts lie together in the table, so that they are counted before the shuffle
+    likely = likely_in(likely, "id", stored(enough(likely), "likely"), "id")
+    found = stored(likely.join(own_exchange(shared, "part"), "part", "left_semi"), "parts")
+    return stored(found.join(own_exchange(enough(found), "id"), "id", "left_semi"), "parts")
+
+
 def near_copy_groups(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -223,10 +244,9 @@ def near_copy_groups(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str
     copies = stored(known.drop("parts").join(own_exchange(equal, "sum1", "sum2", "n"), ["sum1", "sum2", "n"]), "copies")
 
     # blocks: documents that share a part with others
-    signed = known.select("id", F.explode("parts").alias("part"))
-    shared = signed.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("part", "low")
-    shared = stored(shared, "shared")
-    meets = likely_in(signed, "part", shared, "part").join(own_exchange(shared, "part"), "part").where("low < id").select("id", "low").distinct()
+    signed = _with_shared_parts(known)
+    shared = signed.groupBy("part").agg(F.min("id").alias("low"))
+    meets = signed.join(own_exchange(shared, "part"), "part").where("low < id").select("id", "low").distinct()
     blocks = components(meets, "id", "low").withColumnRenamed("component", "block")
     members = copies.where("id = first.id and text_sum = first.text_sum").select("id", "text_sum", "n").distinct().join(blocks, "id")
     sizes = members.groupBy("block").agg(F.count("*").alias("docs"), F.sum("n").alias("elements"), F.min("id").alias("pivot")).where("docs > 1")
