@@ -8,9 +8,10 @@ that occur often enough there, and looks them up in the long lists by binary sea
 An inverted index over a whole corpus has no bounds, so the search runs in blocks:
 
 * Sets are cut into more parts, by ranges of the elements' hashes, than two similar
-  sets can have differences.  Similar sets therefore share a whole part (a failure
-  needs a set that leaves most parts empty, less than one in a million).  Components
-  over shared parts are the blocks; few unlike documents meet.
+  sets can have differences, so similar sets agree in two of five parts or more.  The
+  first WINDOW parts are compared, which keeps the search the same size for long texts.
+  A pair at the very threshold shares too few of these by chance less than once in a
+  million pairs.  Components over shared parts are the blocks; few unlike documents meet.
 * A document stays only if it shares as many parts with others as a similar set would; one
   that merely quotes a passage shares fewer.
 * Parts of nothing but common elements, as of a passage that many documents share, are
@@ -43,6 +44,7 @@ BUCKETS = 1 << 20
 CHUNKS = 256
 COMMON = 4
 GROWTH = 1.5  # of the sizes that are cut into the same number of parts
+WINDOW = 48  # parts of a set that are compared
 
 
 def shingles(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,22 +84,32 @@ class Parts:
         return [b for b in range(max(low, 0), own + 1)]
 
     def signatures(self, elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One value for each part that holds elements, in each band, and how many of these a similar set shares at least.
+        """One value for each compared part that holds elements, in each band, and how many of these a similar set shares at least.
 
-        A similar set differs in at most ``most`` parts.  With more parts than that beside those
-        of common elements alone, one of the others is shared, and the latter are not needed.
+        The differences to a similar set fall on parts by chance, as hashes do; ``spoilt`` is how many
+        parts they reach on average, and ``spread`` five standard deviations.  Parts of common elements
+        alone are not needed where enough of the others stay equal.
         """
         most = len(elements) * (100 - self.percent) // self.percent
         out, needs = [], []
         for band in self.bands(len(elements)):
-            number = np.uint64(self.numbers[band])
-            part = ((elements >> np.uint64(32)) * number) >> np.uint64(32)  # rises with the elements
+            number = int(self.numbers[band])
+            part = ((elements >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)  # rises with the elements
+            part = part[:np.searchsorted(part, np.uint64(WINDOW))]
+            if not len(part):
+                continue
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             label = part[first] + (np.uint64(band) << np.uint64(48))
-            values = mix(np.add.reduceat(mix(elements), first) + mix(label))
-            telling = ~np.logical_and.reduceat(common, first)
-            out.append(values[telling] if telling.sum() > most else values)
-            needs.append(np.full(len(out[-1]), max(len(out[-1]) - most, 1), np.int32))
+            values = mix(np.add.reduceat(mix(elements[:len(part)]), first) + mix(label))
+            if number <= WINDOW:
+                spoilt, spread, enough = most, 0, 1
+            else:
+                hit = 1 - (1 - 1 / number) ** most
+                spoilt, spread, enough = WINDOW * hit, 5 * (WINDOW * hit * (1 - hit)) ** 0.5, 0.3 * WINDOW
+            telling = ~np.logical_and.reduceat(common[:len(part)], first)
+            out.append(values[telling] if telling.sum() - spoilt >= enough else values)
+            # a similar set may have left out its parts of common elements, so these do not count
+            needs.append(np.full(len(out[-1]), max(int(telling.sum() - spoilt - spread), 1), np.int32))
         return (np.concatenate(out), np.concatenate(needs)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 

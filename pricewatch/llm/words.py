@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 LONG_WORD = 256
 BASE, STEP = 0x9E3779B97F4A7C15 | 5, 0xD6E8FEB86659FD93 | 1
 
@@ -67,7 +67,7 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             steps[0] = 1
             tables.append(np.multiply.accumulate(steps))
         found = tuple(tables)
-        if n <= 8 * SLICE_BYTES:
+        if n <= 16 * SLICE_BYTES:
             _POWERS[base] = found
     return found
 

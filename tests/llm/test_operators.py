@@ -109,6 +109,23 @@ def test_search_finds_the_same_components_as_all_pairs():
     assert roots(range(80), links) == roots(range(80), true)
 
 
+@pytest.mark.parametrize("often", [0, 0.3, 0.9])
+def test_sets_at_the_threshold_share_enough_parts(often):
+    rng = np.random.default_rng(11)
+    for percent in (80, 90):
+        parts = near_copies.Parts(percent)
+        for size in (30, 150, 400, 3000):
+            for _ in range(150):
+                union = np.sort(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+                common = rng.random(size) < often
+                side = np.zeros(size, int)  # 0: in both sets, otherwise in one of them
+                apart = rng.permutation(size)[:size * (100 - percent) // 100]
+                side[apart] = rng.integers(1, 3, len(apart)) if rng.random() < 0.5 else 1
+                (a, need_a), (b, need_b) = (parts.signatures(union[side != k], common[side != k]) for k in (1, 2))
+                for values, needs, others in ((a, need_a, b), (b, need_b, a)):
+                    assert (np.isin(values, others).sum() >= needs).any()
+
+
 def test_packing_is_a_gapless_round_trip(spark, corpus):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
