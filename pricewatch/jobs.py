@@ -15,6 +15,7 @@ from pricewatch.operators import alerts as A
 from pricewatch.operators import changes as C
 from pricewatch.operators import extract as X
 from pricewatch.operators import history as H
+from pricewatch.operators import market_watch as W
 from pricewatch.operators import replay as P
 from pricewatch.operators import reports as Q
 from pricewatch.operators import responses as R
@@ -466,3 +467,24 @@ def chat_daily_alerts(spark, tables_dir):
     obs = _tables(spark, tables_dir).observations
     return P.chat_daily_alerts(P.replay_runs(obs), P.priced_chats(obs),
                                chat_rows=obs.filter(H.priced()).select(*P.RUN_KEY))
+
+
+def restock_alerts(spark, tables_dir):
+    """Goods back in stock, per chat that saw them return; price alerts miss an unchanged price."""
+    return W.restock_alerts(_tables(spark, tables_dir).observations)
+
+
+def inflated_discounts(spark, tables_dir):
+    """Price falls that only undo a rise of the last seven days (21 runs)."""
+    obs = _tables(spark, tables_dir).observations
+    return W.inflated_discounts(P.replay_runs(obs), W.lowest_prices(obs))
+
+
+def price_index(spark, tables_dir):
+    """Each market's price level from run to run, over goods seen in both."""
+    return W.price_index(W.lowest_prices(_tables(spark, tables_dir).observations))
+
+
+def repair_history(spark, tables_dir):
+    """Write a clean copy of the history store, removed rows set apart with a reason, and return it."""
+    return W.repair_history(_tables(spark, tables_dir).price_history, fresh_dir(spark, "repaired"))
