@@ -233,7 +233,8 @@ def _with_shared_parts(sets: DataFrame) -> DataFrame:
 
     shared = stored(sets.select(F.explode("parts.part").alias("part")).groupBy("part").count().where("count > 1").select("part"), "shared")
     signed = sets.select("id", F.explode("parts").alias("p")).select("id", "p.part", "p.need")
-    likely = likely_in(signed, "part", shared, "part")
+    # written, so that it is made once and no task runs two Python steps side by side
+    likely = stored(likely_in(signed, "part", shared, "part"), "signed")
     # a document's parts lie together in the table, so that they are counted before the shuffle
     likely = likely_in(likely, "id", stored(enough(likely), "likely"), "id")
     found = stored(likely.join(own_exchange(shared, "part"), "part", "left_semi"), "parts")

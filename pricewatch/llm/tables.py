@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
@@ -51,10 +50,10 @@ def likely_in(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFram
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     shared = spark.sparkContext.broadcast(bits.ravel())
 
-    @F.pandas_udf("boolean")
-    def present(place: pd.Series) -> pd.Series:
-        i = place.to_numpy()
-        return pd.Series((shared.value[i >> 3] >> (i & 7)) & 1 == 1)
+    @F.arrow_udf("boolean")
+    def present(place: pa.Array) -> pa.Array:
+        i = place.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[i >> 3] >> (i & 7)) & 1 == 1)
 
     return df.where(present(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))))
 
