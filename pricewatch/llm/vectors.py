@@ -1,11 +1,10 @@
-"""Link nearly equal embeddings with hierarchical navigable small-world graphs.
+"""Link nearly equal embeddings: all pairs of one label whose cosine reaches a limit.
 
-Vectors with the same label are dealt out to shards of bounded size.  Each shard
-gets a layered proximity graph, and every vector of the label queries every shard.
-A beam that ends among links is widened until it has passed them all, and brute-force
-audits of some queries widen all beams until recall suffices.  Each candidate is
-verified by cosine in double precision.  A task returns the number of links of each
-query and a spanning forest, never all pairs; components of the forests are exact.
+Vectors with the same label are dealt out to shards of bounded size, and every vector
+of the label is compared with every shard in blocks, so no link is missed.  At this
+shard size a matrix product costs less than a walk through a proximity graph.  Equal
+vectors are compared once and count as often as they occur.  A task returns the number
+of links of each query and a spanning forest, never all pairs; components are exact.
 
 Vectors that are null, zero, of another length than most, or hold null or
 non-finite components link with nothing, nor do rows with a null label.  Rows with
@@ -14,6 +13,8 @@ equal ids and labels are separate vectors whose links add up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -23,131 +24,8 @@ from pricewatch.llm.tables import id_hash, own_exchange, runs, stored
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 65_536
-DEGREE = 16
-BATCH = 512
-
-
-class Graph:
-    """A hierarchical navigable small-world graph over unit vectors."""
-
-    def __init__(self, vectors: np.ndarray, beam: int = 48, seed: int = 7):
-        self.vectors, self.beam = vectors, beam
-        level = np.floor(np.random.default_rng(seed).exponential(size=len(vectors)) / np.log(DEGREE)).astype(int)
-        self.order = np.argsort(-level, kind="stable")  # rows by falling level: a layer is a prefix
-        self.layers: list[np.ndarray] = []
-        x = vectors[self.order]
-        self.x = x
-        filled, links = 0, np.full((len(x), 2 * DEGREE), -1)
-        for size in (int((level >= k).sum()) for k in range(level.max(initial=0), -1, -1)):
-            while filled < size:  # insert in growing batches
-                batch = np.arange(filled, min(size, filled + max(64, min(BATCH, filled))))
-                self._insert(links, batch, filled)
-                filled = batch[-1] + 1
-            self.layers.append(links[:size].copy())
-
-    def _insert(self, links: np.ndarray, batch: np.ndarray, filled: int) -> None:
-        near = batch[0] + np.argsort(-(self.x[batch] @ self.x[batch].T), axis=1)[:, :DEGREE + 1]
-        found = near
-        if filled:
-            old, _ = self._walk(links[:filled], self.x[batch], self._entries(self.x[batch]), self.beam)
-            found = np.concatenate([old, near], 1)
-        found = np.where(found == batch[:, None], -1, found)
-        links[batch, :DEGREE] = self._spread(batch, found, DEGREE)
-        # links back, pruned where a node has too many
-        source, target = np.repeat(batch, DEGREE), links[batch, :DEGREE].ravel()
-        source, target = source[target >= 0], target[target >= 0]
-        order = np.argsort(target, kind="stable")
-        source, target = source[order], target[order]
-        nodes, first, count = np.unique(target, return_index=True, return_counts=True)
-        width = 2 * DEGREE
-        back = np.full((len(nodes), width), -1)
-        place = np.arange(len(target)) - np.repeat(first, count)
-        inside = place < width
-        back[np.repeat(np.arange(len(nodes)), count)[inside], place[inside]] = source[inside]
-        links[nodes] = self._spread(nodes, np.concatenate([links[nodes], back], 1), width)
-
-    def _spread(self, nodes: np.ndarray, found: np.ndarray, most: int) -> np.ndarray:
-        """Up to ``most`` of each node's candidates: near ones that are not nearer to one another come first."""
-        found = np.sort(found, 1)
-        found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
-        near = np.where(found >= 0, np.einsum("ncd,nd->nc", self.x[found], self.x[nodes]), -np.inf)
-        order = np.argsort(-near, 1)[:, :3 * DEGREE]
-        found, near = np.take_along_axis(found, order, 1), np.take_along_axis(near, order, 1)
-        x = self.x[found]
-        between = np.matmul(x, x.transpose(0, 2, 1))
-        chosen = np.zeros(found.shape, bool)
-        for c in range(found.shape[1]):
-            closer = (between[:, c] > near[:, c, None]) & chosen
-            chosen[:, c] = ~closer.any(1) & (found[:, c] >= 0) & (chosen.sum(1) < most)
-        rank = np.where(chosen, 0, 1) * found.shape[1] + np.arange(found.shape[1])
-        result = np.take_along_axis(np.where(found >= 0, found, -1), np.argsort(rank, 1), 1)[:, :most]
-        if result.shape[1] < most:
-            result = np.pad(result, ((0, 0), (0, most - result.shape[1])), constant_values=-1)
-        return result
-
-    def _entries(self, queries: np.ndarray) -> np.ndarray:
-        """Where to start in the layer below the finished ones: a walk down from the top."""
-        start = np.zeros((len(queries), 1), int)
-        for layer in self.layers:
-            start = self._walk(layer, queries, start, 4)[0]
-        return start
-
-    def _walk(self, links: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Beam search for all queries at once: nodes and similarities, nearest first (-1: none)."""
-        n, rows = len(queries), np.arange(len(queries))[:, None]
-        seen = np.zeros((n, len(links) + 1), bool)  # the last column takes what is absent
-        seen[:, -1] = True
-        start = np.where(start < len(links), start, -1)
-        nodes = np.full((n, beam), -1)
-        near = np.full((n, beam), -np.inf, np.float32)
-        width = min(beam, start.shape[1])
-        nodes[:, :width] = start[:, :width]
-        near[:, :width] = np.where(nodes[:, :width] >= 0, np.einsum("ncd,nd->nc", self.x[nodes[:, :width]], queries), -np.inf)
-        seen[rows, nodes[:, :width]] = True
-        seen[:, -1] = True
-        done = nodes < 0
-        step = max(2, beam // 16)
-        active = np.arange(n)
-        while len(active):
-            best = np.argsort(np.where(done[active], np.inf, -near[active]), 1)[:, :step]
-            usable = ~np.take_along_axis(done[active], best, 1)
-            active, best, usable = active[usable.any(1)], best[usable.any(1)], usable[usable.any(1)]
-            if not len(active):
-                break
-            at = active[:, None]
-            picked = np.where(usable, nodes[at, best], -1)
-            done[at, best] = True
-            new = np.where(picked[..., None] >= 0, links[picked], -1).reshape(len(active), -1)
-            new = np.sort(np.where(seen[at, new], -1, new), 1)
-            new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
-            seen[at, new] = True
-            new = new[:, (new >= 0).any(0)]
-            if not new.shape[1]:
-                continue
-            value = np.where(new >= 0, np.einsum("ncd,nd->nc", self.x[new], queries[active]), -np.inf)
-            all_nodes = np.concatenate([nodes[active], new], 1)
-            all_near = np.concatenate([near[active], value], 1)
-            all_done = np.concatenate([done[active], new < 0], 1)
-            keep = np.argsort(-all_near, 1)[:, :beam]
-            nodes[active], near[active], done[active] = (np.take_along_axis(a, keep, 1) for a in (all_nodes, all_near, all_done))
-        return nodes, near
-
-    def search(self, queries: np.ndarray, least: float, beam: int) -> list[np.ndarray]:
-        """For each query the rows with at least this similarity that a beam finds; full beams are widened."""
-        out: list[np.ndarray] = [np.zeros(0, int)] * len(queries)
-        todo, start = np.arange(len(queries)), self._entries(queries) if len(self.layers) > 1 else np.zeros((len(queries), 1), int)
-        while len(todo):
-            beam = min(beam, len(self.x))
-            size = max(1, min(BATCH, (1 << 25) // (beam * self.x.shape[1])))
-            wider = []
-            for i in range(0, len(todo), size):
-                some = todo[i:i + size]
-                nodes, near = self._walk(self.layers[-1], queries[some], start[some], beam)
-                for q, row, value in zip(some, nodes, near, strict=True):
-                    out[q] = self.order[row[value >= least]]
-                wider.append(some[near[:, -1] >= least] if beam < len(self.x) else some[:0])
-            todo, beam = np.concatenate(wider), beam * 4
-        return out
+BLOCK_CELLS = 1 << 22  # cosines held at once
+PAIRS = 1 << 16
 
 
 def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,20 +40,24 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return x / np.linalg.norm(x, axis=1, keepdims=True), np.array(usable, int)
 
 
-def linked(members: np.ndarray, queries: np.ndarray, least: float, recall: float = 0.995) -> list[np.ndarray]:
-    """For each query its members with at least this cosine, by graph search with audits."""
-    graph = Graph(members.astype(np.float32))
-    audit = np.linspace(0, len(queries) - 1, min(len(queries), 256)).astype(int)
-    true = [np.flatnonzero(row >= least) for row in queries[audit] @ members.T]
-    beam, single = 32, queries.astype(np.float32)
-    while True:
-        found = graph.search(single[audit], least - 1e-4, beam)
-        hits = sum(len(np.intersect1d(f, t)) for f, t in zip(found, true, strict=True))
-        if hits >= recall * sum(map(len, true)) or beam >= len(members):
-            break
-        beam *= 2
-    found = graph.search(single, least - 1e-4, beam)
-    return [f[members[f] @ q >= least] for f, q in zip(found, queries, strict=True)]
+def linked(members: np.ndarray, queries: np.ndarray, least: float) -> Iterator[np.ndarray]:
+    """For each query all members with at least this cosine.
+
+    Blocks are compared in single precision; pairs within its rounding error of the limit are decided in double precision.
+    """
+    single, error = members.astype(np.float32).T, (members.shape[1] + 4) * np.finfo(np.float32).eps
+    size = max(1, BLOCK_CELLS // max(len(members), 1))
+    for start in range(0, len(queries), size):
+        some = queries[start:start + size]
+        near = some.astype(np.float32) @ single
+        q, m = np.nonzero(near >= least - error)
+        unsure = np.flatnonzero(near[q, m] < least + error)
+        keep = np.ones(len(q), bool)
+        for i in range(0, len(unsure), PAIRS):
+            part = unsure[i:i + PAIRS]
+            keep[part] = np.einsum("nd,nd->n", some[q[part]], members[m[part]]) >= least
+        q, m = q[keep], m[keep]
+        yield from np.split(m, np.searchsorted(q, np.arange(1, len(some))))
 
 
 def link_vectors(table: DataFrame, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -201,7 +83,10 @@ def link_vectors(table: DataFrame, least: float = 0.93, id_col: str = "vec_id",
             ids = group["id"].to_numpy()[which]
             if not len(member) or not len(query):
                 continue
-            joined = np.arange(len(x))
+            # equal vectors are one node, numbered by its first row
+            seen: dict[bytes, int] = {}
+            node = np.array([seen.setdefault(v.tobytes(), i) for i, v in enumerate(x)])
+            joined = node.copy()
 
             def root(i, joined=joined):
                 while joined[i] != i:
@@ -209,18 +94,20 @@ def link_vectors(table: DataFrame, least: float = 0.93, id_col: str = "vec_id",
                     i = joined[i]
                 return i
 
-            counts = []
-            for q, near in zip(query, linked(x[member], x[query], least), strict=True):
-                near = member[near]
-                near = near[near != q]
-                counts.append(len(near))
-                for i in near:
+            weight = np.bincount(node[member], minlength=len(x))
+            hosts, guests = np.flatnonzero(weight), np.unique(node[query])
+            links = np.zeros(len(x), int)
+            for q, near in zip(guests, linked(x[hosts], x[guests], least), strict=True):
+                near = hosts[near]
+                links[q] = weight[near].sum()
+                for i in np.unique(joined[near]):
                     a, b = root(q), root(i)
                     joined[max(a, b)] = min(a, b)
             roots = np.array([root(i) for i in range(len(x))])
-            linked_ids = np.full(len(x), -1)
-            linked_ids[query] = counts
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.maximum(linked_ids, 0)), pa.array(ids[roots])], names=["id", "n", "root"])
+            linked_ids = np.zeros(len(x), int)
+            linked_ids[query] = links[node[query]]
+            linked_ids[np.intersect1d(query, member)] -= 1  # itself
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked_ids), pa.array(ids[roots])], names=["id", "n", "root"])
 
     keys = ["label", "shard", "call"]
     found = stored(dealt.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(scan, "id long, n long, root long"), "vectors")

@@ -178,14 +178,22 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(4)
     found = {r["id"]: r for r in vectors.link_vectors(table).collect()}
     assert len(found) == len(rows)
-    missed = sum(counts[i] - r["n_links"] for i, r in found.items())
-    assert all(r["n_links"] <= counts[i] for i, r in found.items())
-    assert missed <= 0.01 * 2 * len(links)
-    component = roots(found, links)
-    assert np.mean([component[i] == r["component_id"] for i, r in found.items()]) > 0.99
+    assert {i: r["n_links"] for i, r in found.items()} == {i: counts[i] for i in found}
+    assert {i: r["component_id"] for i, r in found.items()} == roots(found, links)
     assert all(r["kept"] == (r["id"] == r["component_id"]) for r in found.values())
 
 
+def test_many_equal_vectors_keep_all_links(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1500, 16))
+    x[rng.permutation(1500)[:500]] = x[0]
+    x[rng.permutation(1500)[:300]] = x[1] + rng.normal(size=(300, 16)) * 1e-6
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = {r["id"]: r["n_links"] for r in vectors.link_vectors(table).collect()}
+    assert [found[i] for i in range(len(x))] == ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     rng = random.Random(8)
     items = [("7", prose(rng, 25)), ("a", "Short, item here"), ("b", "..."), ("c", None), ("d", prose(rng, 10)), ("7", "w1 w2")]
