@@ -4,7 +4,10 @@ Words that occur once in both the template and a part of the text are anchors.
 longest series of anchors that rises in both is kept, and the gaps between anchors
 are aligned in the same way, down to words next to an anchor.  A notice is reported
 if the aligned words cover at least ``COVERAGE`` of the template, so other version
-numbers, punctuation, line breaks and small edits do not hide it.
+numbers, punctuation, line breaks and small edits do not hide it.  The words that name
+the license must be among them, each next to another aligned word, so a notice of one
+license does not pass for that of another.  Where notices overlap, the one with most
+aligned words counts.
 
 Alignment starts only where enough of a template's longer words stand together.
 Every text is searched whole.  Null and empty texts hold no notice; repeated
@@ -25,18 +28,18 @@ from pricewatch.llm.words import ALNUM, LOWER, words
 
 COVERAGE = 0.7
 
-#: Public notices by license family.
+#: Public notices by license family, one a line, with the words that name the license between asterisks.
 TEMPLATES = {
-    "Apache": "Licensed under the Apache License, Version 2.0.",
+    "Apache": "Licensed under the *Apache* License, Version 2.0.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met",
-    "CC-BY": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC": "Licensed under CC BY-NC 4.0.",
-    "GPL": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
+    "CC-BY": "This work is licensed under a *Creative Commons Attribution* 4.0 International License.",
+    "CC-BY-NC": "Licensed under *CC BY-NC* 4.0.",
+    "GPL": "This work is licensed under the *GNU General Public* License, version 3.",
+    "MIT": "Released under the *MIT* License.",
     "MIT notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                  "associated documentation files, to deal in the Software without restriction",
-    "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                  "associated documentation files, to *deal* in the Software without restriction",
+    "MPL": "This Source Code Form is subject to the terms of the *Mozilla Public* License, v. 2.0.",
 }
 
 
@@ -76,39 +79,61 @@ def align(a: list[int], b: list[int], i: int, m: int, j: int, n: int) -> list[tu
 
 
 class Templates:
-    """Templates as word hashes, with the longer words that give them away."""
+    """Templates as word hashes, with the longer and the naming words that give them away."""
 
     def __init__(self, texts: dict[str, str]):
-        self.names = sorted(texts)
-        self.words, self.keys = [], []
-        for name in self.names:
-            w = next(words(pa.array([texts[name]]), ALNUM, LOWER))
-            self.words.append(w.hash.tolist())
+        lines = [(name, line) for name in sorted(texts) for line in texts[name].splitlines()]
+        self.names = [name for name, _ in lines]
+        self.words, self.named, keys = [], [], []
+        for _, line in lines:
+            w = next(words(pa.array(line.split("*")), ALNUM, LOWER))
+            named = w.doc() % 2 == 1
             size = w.end - w.start
-            self.keys.append(np.unique(w.hash[size >= min(3, size.max())]))
-        self.all = np.unique(np.concatenate(self.keys))
+            self.words.append(w.hash.tolist())
+            self.named.append(np.flatnonzero(named).tolist())
+            keys.append(w.hash[(size >= min(3, size.max())) | named])
+        self.all = np.unique(np.concatenate(keys))
+        # how many words may be absent decides how many keys must be there
+        absent = np.array([int(len(w) * (1 - COVERAGE) + 1e-9) for w in self.words])
+        self.needs = np.maximum([len(k) for k in keys] - absent, 1)
+        self.keys = np.stack([np.isin(self.all, k) for k in keys])
+        self.naming = np.stack([np.isin(self.all, np.array(w, np.uint64)[n]) for w, n in zip(self.words, self.named, strict=True)])
+        self.kinds = np.maximum(self.keys.sum(1) - absent, 1)
 
     def find(self, hashes: np.ndarray) -> list[tuple[int, int, int, float]]:
         """(start, end, template, coverage) of the notices in one document's words."""
-        marked = np.flatnonzero(self.all[np.minimum(np.searchsorted(self.all, hashes), len(self.all) - 1)] == hashes)
+        place = np.minimum(np.searchsorted(self.all, hashes), len(self.all) - 1)
+        marked = np.flatnonzero(self.all[place] == hashes)
+        place = place[marked]
+        there = np.zeros(len(self.all), bool)
+        there[place] = True
         found = []
-        for t, (template, keys) in enumerate(zip(self.words, self.keys, strict=True)):
-            at = marked[np.isin(hashes[marked], keys)]
-            need, reach = max(1, int(COVERAGE * len(keys))), len(template) + 3
+        for t in np.flatnonzero(((self.keys & there).sum(1) >= self.kinds) & ~(self.naming & ~there).any(1)):
+            template, named, need = self.words[t], self.named[t], int(self.needs[t])
+            at, reach = marked[self.keys[t, place]], len(template) + 3
             if len(at) < need:
                 continue
+            starts = at[:len(at) - need + 1][at[need - 1:] - at[:len(at) - need + 1] < reach]
+            for k in np.flatnonzero(self.naming[t]):
+                own = np.append(marked[place == k], len(hashes) + reach)
+                starts = starts[own[np.searchsorted(own, starts - 3)] < starts + reach]
             after = 0
-            for p in at[:len(at) - need + 1][at[need - 1:] - at[:len(at) - need + 1] < reach]:
-                first = max(after, int(p) - 3)
-                part = hashes[first:int(p) + reach].tolist()
-                pairs = align(template, part, 0, len(template), 0, len(part)) if p >= after else []
-                if len(pairs) >= COVERAGE * len(template):
+            for p in starts.tolist():
+                if p < after:
+                    continue
+                first = max(after, p - 3)
+                part = hashes[first:p + reach].tolist()
+                pairs = align(template, part, 0, len(template), 0, len(part))
+                if len(pairs) < COVERAGE * len(template):
+                    continue
+                other = dict(pairs)
+                if all(x in other and (other.get(x - 1) == other[x] - 1 or other.get(x + 1) == other[x] + 1) for x in named):
                     after = first + pairs[-1][1] + 1
-                    found.append((first + pairs[0][1], after, t, len(pairs) / len(template)))
+                    found.append((-len(pairs), first + pairs[0][1], after, int(t)))
         best: list[tuple[int, int, int, float]] = []
-        for span in sorted(found, key=lambda s: (-s[3] * (s[1] - s[0]), s)):
-            if all(span[1] <= b[0] or span[0] >= b[1] for b in best):
-                best.append(span)
+        for n, start, end, t in sorted(found):
+            if all(end <= b[0] or start >= b[1] for b in best):
+                best.append((start, end, t, -n / len(self.words[t])))
         return sorted(best)
 
 

@@ -293,6 +293,15 @@ def test_license_notices(spark):
     assert found == {0: ["Apache"], 1: ["MIT", "MIT"], 2: ["MIT notice"], 3: [], 4: [], 5: [], 6: ["GPL"]}
 
 
+def test_notices_of_other_licenses_are_not_mistaken(spark):
+    texts = {"Released under the BSD License.": "MIT", "Licensed under CC BY 4.0.": "CC-BY-NC", "Licensed under the Quux License, Version 2.0.": "Apache",
+             "Released under the Quux License. MIT students wrote it.": "MIT",
+             "This work is licensed under the GNU Free Documentation License, version 3.": "GPL"}
+    rows = [(i, t, None, None) for i, t in enumerate(texts)]
+    for r in licenses.find_notices(frame(spark, rows)).collect():
+        assert texts[r["text"]] not in [x["license"] for x in r["licenses"]]
+
+
 def test_patience_alignment():
     assert licenses.rising([3, 1, 2, 5, 4]) in ([1, 2, 3], [1, 2, 4])
     pairs = licenses.align([1, 2, 3, 2, 4], [9, 1, 2, 3, 7, 2, 4], 0, 5, 0, 7)
