@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +29,95 @@ from pricewatch.llm.words import ALNUM, LOWER, words
 
 COVERAGE = 0.7
 
-#: Public notices by license family, one a line, with the words that name the license between asterisks.
-TEMPLATES = {
-    "Apache": "Licensed under the *Apache* License, Version 2.0.",
+#: Short names by license family.
+NAMES = {
+    "0BSD": ["0BSD", "Zero-Clause BSD"],
+    "AGPL": ["AGPL", "AGPLv3", "GNU AGPL", "GNU Affero General Public"],
+    "Apache": ["Apache", "Apache Software"],
+    "Artistic": ["Artistic"],
+    "BSD": ["BSD"],
+    "BSL": ["BSL", "Boost Software"],
+    "CC0": ["CC0", "Creative Commons Zero"],
+    "CDDL": ["CDDL", "Common Development and Distribution"],
+    "EPL": ["EPL", "Eclipse Public"],
+    "EUPL": ["EUPL", "European Union Public"],
+    "GFDL": ["GFDL", "GNU Free Documentation"],
+    "GPL": ["GPL", "GPLv2", "GPLv3", "GNU GPL", "GNU General Public"],
+    "ISC": ["ISC"],
+    "LGPL": ["LGPL", "LGPLv2", "LGPLv3", "GNU LGPL", "GNU Lesser General Public", "GNU Library General Public"],
+    "MIT": ["MIT"],
+    "MPL": ["MPL", "Mozilla Public"],
+    "OFL": ["OFL", "SIL Open Font"],
+    "Unlicense": ["Unlicense"],
+    "WTFPL": ["WTFPL"],
+    "Zlib": ["Zlib"],
+}
+NAME_FORMS = ["Released under the *{}* License.", "Licensed under *{}*.", "SPDX-License-Identifier: *{}*",
+              "This work is licensed under the *{}* License, version 3."]
+
+#: Terms of the Creative Commons licenses after "Attribution", in the spellings of their versions.
+CC_TERMS = {"NC": ["NonCommercial", "Non-Commercial"], "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"], "SA": ["ShareAlike", "Share Alike"]}
+CC_FORMS = ["This work is licensed under a *Creative Commons {}* 4.0 International License.",
+            "the terms and conditions of this *Creative Commons {}* 4.0 International Public License"]
+
+#: Standard headers and telling sentences of license texts, one a line, with the words that name the license between asterisks.
+SENTENCES = {
+    "0BSD": "Permission to use, copy, modify, and/or distribute this software for *any purpose with or without fee* is hereby granted.",
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the *GNU Affero General Public* License "
+            "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.\n"
+            "The *GNU Affero General Public* License is a free, copyleft license for software and other kinds of works",
+    "Apache": "Licensed under the *Apache* License, Version 2.0.\n"
+              "*Apache* License Version 2.0, January 2004",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met",
-    "CC-BY": "This work is licensed under a *Creative Commons Attribution* 4.0 International License.",
-    "CC-BY-NC": "Licensed under *CC BY-NC* 4.0.",
-    "GPL": "This work is licensed under the *GNU General Public* License, version 3.",
-    "MIT": "Released under the *MIT* License.",
+    "BSL": "Distributed under the *Boost Software* License, Version 1.0.\n"
+           "Permission is hereby granted, free of charge, to any person or *organization* obtaining a copy of the software and accompanying "
+           "documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software",
+    "CC0": "To the extent possible under law, the author has *waived* all copyright and related or neighboring rights to this work.\n"
+           "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally *waives*, abandons, and surrenders all of "
+           "Affirmer's Copyright and Related Rights",
+    "CDDL": "The contents of this file are subject to the terms of the *Common Development and Distribution* License",
+    "EPL": "This program and the accompanying materials are made available under the terms of the *Eclipse Public* License 2.0\n"
+           "The accompanying program is provided under the terms of this *Eclipse Public* License",
+    "GFDL": "Permission is granted to copy, distribute and/or modify this document under the terms of the *GNU Free Documentation* License",
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the *GNU General Public* License "
+           "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.\n"
+           "The *GNU General Public* License is a free, copyleft license for software and other kinds of works",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+           "that the above copyright notice and this permission notice *appear in all copies*.",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the *GNU Lesser General Public* License "
+            "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.\n"
+            "This version of the *GNU Lesser General Public* License incorporates the terms and conditions of version 3 of the GNU General Public License",
     "MIT notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                   "associated documentation files, to *deal* in the Software without restriction",
     "MPL": "This Source Code Form is subject to the terms of the *Mozilla Public* License, v. 2.0.",
+    "OFL": "This Font Software is licensed under the *SIL Open Font* License, Version 1.1.",
+    "Unlicense": "This is free and *unencumbered* software released into the public domain.",
+    "WTFPL": "Everyone is permitted to copy and distribute verbatim or *modified* copies of this license document, and changing it is allowed "
+             "as long as the name is changed.",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to *alter* it and "
+            "redistribute it freely, subject to the following restrictions",
 }
 
 
+def _creative_commons() -> dict[str, list[str]]:
+    """Notices of the six Creative Commons licenses that ask for attribution."""
+    found = {}
+    for terms in ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND")):
+        short = "-".join(["CC BY", *terms])
+        spelled = ["-".join(["Attribution", *x]) for x in product(*(CC_TERMS[t] for t in terms))]
+        found[short.replace(" ", "-")] = [f"Licensed under *{short}* 4.0.", *(form.format(short) for form in NAME_FORMS[:3]),
+                                          *(form.format(x) for x in spelled for form in CC_FORMS)]
+    return found
+
+
+#: All notices by license family, one a line.
+TEMPLATES = {name: "\n".join(lines) for name, lines in _creative_commons().items()}
+for _family in sorted({*NAMES, *SENTENCES}):
+    TEMPLATES[_family] = "\n".join([*SENTENCES.get(_family, "").splitlines(),
+                                    *(form.format(name) for name in NAMES.get(_family, []) for form in NAME_FORMS)])
+
+
 def rising(values: list[int]) -> list[int]:
     """Indexes of a longest rising series (patience sorting)."""
     tops: list[int] = []

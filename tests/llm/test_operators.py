@@ -302,6 +302,25 @@ def test_notices_of_other_licenses_are_not_mistaken(spark):
         assert texts[r["text"]] not in [x["license"] for x in r["licenses"]]
 
 
+def test_common_license_families_are_known(spark):
+    texts = {
+        "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 2 of the License, or\n# (at your option) any later version.": "GPL",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": "LGPL",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        "above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "To the extent possible under law, the authors have waived all copyright and related or neighboring rights to this work.": "CC0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0": "EPL",
+        "Released under the BSD License.": "BSD", "Licensed under CC BY 4.0.": "CC-BY", "SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL",
+        "Released under the GNU Affero General Public License.": "AGPL",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.": "CC-BY-NC-ND"}
+    rows = [(i, t, None, None) for i, t in enumerate(texts)]
+    found = {r["text"]: [x["license"] for x in r["licenses"]] for r in licenses.find_notices(frame(spark, rows)).collect()}
+    assert found == {t: [name] for t, name in texts.items()}
+
+
 def test_patience_alignment():
     assert licenses.rising([3, 1, 2, 5, 4]) in ([1, 2, 3], [1, 2, 4])
     pairs = licenses.align([1, 2, 3, 2, 4], [9, 1, 2, 3, 7, 2, 4], 0, 5, 0, 7)
