@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricewatch.llm import (decontaminate, language, licenses, near_copies, packing, quality, reshard, secrets,
                             substrings, vectors)
 
@@ -258,6 +259,12 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    docs = frame(spark, [(0, "some words", None, None), (1, "漢字", None, None), (2, "12 !", None, None), (3, None, None, None), (4, "", None, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(0, None), (1, None)]
+
+
 def test_code_lengths_are_a_code():
     counts = np.random.default_rng(0).poisson(0.02, (language.SYMBOLS,) * 3)
     bits = language.code_lengths(counts, 1).reshape(counts.shape)
