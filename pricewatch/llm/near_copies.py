@@ -11,7 +11,8 @@ An inverted index over a whole corpus has no bounds, so the search runs in block
   sets can have differences, so similar sets agree in two of five parts or more.  The
   first WINDOW parts are compared, which keeps the search the same size for long texts.
   A pair at the very threshold shares too few of these by chance less than once in a
-  million pairs.  Components over shared parts are the blocks; few unlike documents meet.
+  million pairs.  In sets of fewer than SMALL elements each element is a part, so no pair
+  of them is missed.  Components over shared parts are the blocks; few unlike documents meet.
 * A document stays only if it shares as many parts with others as a similar set would; one
   that merely quotes a passage shares fewer.
 * Parts of nothing but common elements, as of a passage that many documents share, are
@@ -45,6 +46,8 @@ CHUNKS = 256
 COMMON = 4
 GROWTH = 1.5  # of the sizes that are cut into the same number of parts
 WINDOW = 48  # parts of a set that are compared
+SMALL = 14  # sets of fewer elements are not cut into parts
+SINGLE = 1 << 32  # parts, if each element is one
 
 
 def shingles(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +77,7 @@ class Parts:
         while self.edges[-1] < 1 << 40:
             self.edges.append(ceil(self.edges[-1] * GROWTH))
         most = [(e - 1) * (100 - percent) // percent for e in self.edges[1:]]
-        self.numbers = np.array([m + 6 + m // 8 for m in most])
+        self.numbers = np.array([SINGLE if e < SMALL else m + 6 + m // 8 for e, m in zip(self.edges, most)])
         self.edges = np.array(self.edges)
 
     def bands(self, size: int) -> list[int]:
@@ -95,13 +98,14 @@ class Parts:
         for band in self.bands(len(elements)):
             number = int(self.numbers[band])
             part = ((elements >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)  # rises with the elements
-            part = part[:np.searchsorted(part, np.uint64(WINDOW))]
+            if number < SINGLE:
+                part = part[:np.searchsorted(part, np.uint64(WINDOW))]
             if not len(part):
                 continue
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             label = part[first] + (np.uint64(band) << np.uint64(48))
             values = mix(np.add.reduceat(mix(elements[:len(part)]), first) + mix(label))
-            if number <= WINDOW:
+            if number <= WINDOW or number == SINGLE:
                 spoilt, spread, enough = most, 0, 1
             else:
                 hit = 1 - (1 - 1 / number) ** most

@@ -127,6 +127,21 @@ def test_sets_at_the_threshold_share_enough_parts(often):
                     assert (np.isin(values, others).sum() >= needs).any()
 
 
+@pytest.mark.parametrize("often", [0, 0.3, 0.9])
+def test_small_sets_at_the_threshold_meet_wherever_their_elements_lie(often):
+    rng = np.random.default_rng(12)
+    parts = near_copies.Parts(80)
+    for size in range(5, 14):
+        for _ in range(100):
+            union = np.sort(rng.integers(0, 1 << 60, size, dtype=np.uint64))  # all in one sixteenth of the range
+            common = rng.random(size) < often
+            side = np.zeros(size, int)  # 0: in both sets, otherwise in one of them
+            apart = rng.permutation(size)[:size // 5]
+            side[apart] = rng.integers(1, 3, len(apart))
+            (a, need_a), (b, need_b) = (parts.signatures(union[side != k], common[side != k]) for k in (1, 2))
+            assert (np.isin(a, b).sum() >= need_a).any() and (np.isin(b, a).sum() >= need_b).any()
+
+
 def test_packing_is_a_gapless_round_trip(spark, corpus):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
