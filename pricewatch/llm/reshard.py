@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pricewatch.llm.tables import id_hash
 
-#: Share of all bytes, in the smallest blocks, that levels the shards at the end.
+#: Share of all bytes, in the smallest blocks, that fills what larger ones leave uneven.
 LEVELLING_SHARE = 0.05
 
 
@@ -75,19 +75,24 @@ def place_blocks(blocks: list[tuple[int, int, int]], shards: int) -> list[int]:
     free = capacities[:]
     result = [0] * len(blocks)
     left = total
-    levels: list[tuple[int, int]] | None = None
+    small: list[int] = []
     for b in sorted(range(len(blocks)), key=lambda b: (-blocks[b][1], b)):
         o, size, _ = blocks[b]
         if left > LEVELLING_SHARE * total:
             amount, j = heapq.heappop(wanted[o])
             heapq.heappush(wanted[o], (amount + size, j))
-        else:  # what whole blocks left uneven is levelled with the smallest ones
-            if levels is None:
-                levels = [(-space, j) for j, space in enumerate(free)]
-                heapq.heapify(levels)
-            amount, j = heapq.heappop(levels)
-            heapq.heappush(levels, (amount + size, j))
+        elif o < shards and size <= free[o]:
+            j = o
+        else:
+            small.append(b)
+            continue
         result[b], free[j], left = j, free[j] - size, left - size
+    # the smallest blocks that found no room where they were level the shards
+    levels = [(-space, j) for j, space in enumerate(free)]
+    heapq.heapify(levels)
+    for b in small:
+        amount, result[b] = heapq.heappop(levels)
+        heapq.heappush(levels, (amount + blocks[b][1], result[b]))
     return result
 
 

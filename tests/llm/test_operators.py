@@ -363,6 +363,15 @@ def test_reshard_is_even_gapless_and_moves_little(spark):
     assert placed[placed["shard"] != placed["old_shard"]]["size"].sum() < 1.15 * needed
 
 
+def test_level_shards_stay_as_they_are():
+    rng = random.Random(7)
+    blocks = []
+    for shard in range(4):
+        sizes = [rng.randrange(1, 1000) for _ in range(200)]
+        blocks += [(shard, size, 1) for size in [*sizes, 150_000 - sum(sizes)]]
+    assert reshard.place_blocks(blocks, 4) == [shard for shard, *_ in blocks]
+
+
 def test_transfers_move_the_fewest_bytes():
     flow = reshard.transfers([90, 10, 20], [40, 40, 40])
     assert flow == {(0, 0): 40, (1, 1): 10, (2, 2): 20, (0, 1): 30, (0, 2): 20}
