@@ -33,6 +33,8 @@ def parse(text: Column) -> Column:
 _JSON_BLANKS = " \t\n\r"
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _LONG_FRACTION = r"\.[0-9]{18}[0-9]*[1-9]"  # beyond the digits of the decimal type
+_EXPONENT = r"^-?([0-9]+)(?:\.([0-9]+))?[eE]([+-]?[0-9]+)$"
+_EXPONENT_IN_DOCUMENT = r"[:\[,][ \t\n\r]*-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]"
 
 
 # Closes the array that a document is parsed in; no document holds this text.
@@ -51,6 +53,21 @@ def parse_document(text: Column) -> Column:
         F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
+def _plain_numbers_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(json_text.plain_numbers)
+
+
+def with_exact_numbers(df: DataFrame, column: str = "body") -> DataFrame:
+    """``df`` with numbers written out where a document has some with an exponent.
+
+    Variant reads those as floating point, which can turn a fraction into a whole number.
+    Only documents that hold such a number pass through Python.
+    """
+    found = F.coalesce(F.col(column).rlike(_EXPONENT_IN_DOCUMENT), F.lit(False))
+    exact = F.pandas_udf(_plain_numbers_batch, T.StringType())
+    return df.where(~found).unionByName(df.where(found).withColumn(column, exact(column)))
+
+
 def get(v: Column, path: str) -> Column:
     """The Variant at ``path``, SQL null when missing or not reachable."""
     return F.try_variant_get(v, path, "variant")
@@ -83,10 +100,22 @@ def text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def _has_fraction(number: Column) -> Column:
+    """Whether a number with an exponent has digits after the point once it is written out."""
+    whole, after, exponent = (F.regexp_extract(number, _EXPONENT, i) for i in (1, 2, 3))
+    digits = F.concat(whole, after)
+    last = F.length(F.rtrim(digits, F.lit("0")))
+    return (last > 0) & (F.length(whole) + exponent.try_cast("long") < last)
+
+
 def wide_decimal(text_col: Column) -> Column:
-    """The value of a text that is a JSON number, blanks around it allowed; else null."""
+    """The value of a text that is a JSON number, blanks around it allowed; else null.
+
+    Numbers whose fraction has more digits than the type holds give null, too.
+    """
     number = F.btrim(text_col, F.lit(_JSON_BLANKS))
-    return F.when(number.rlike(_JSON_NUMBER) & ~number.rlike(_LONG_FRACTION), number.try_cast(_WIDE_DECIMAL))
+    cut_off = F.when(number.rlike("[eE]"), _has_fraction(number)).otherwise(number.rlike(_LONG_FRACTION))
+    return F.when(number.rlike(_JSON_NUMBER) & ~cut_off, number.try_cast(_WIDE_DECIMAL))
 
 
 def string_from(kind_col: Column, text_col: Column, default: str = "") -> Column:

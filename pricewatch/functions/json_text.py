@@ -12,10 +12,25 @@ from __future__ import annotations
 
 import json
 import re
+from decimal import Decimal
 
 _HALF = re.compile("[\ud800-\udfff]")
 
 
+_STRING_OR_EXPONENT = re.compile(r'"(?:[^"\\]|\\.)*"|-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]+', re.DOTALL)
+_LONGEST = 60  # a number with more digits is out of any range that is read
+
+
+def plain_numbers(text: str) -> str:
+    """A JSON text with numbers like ``1.5e3`` written out; strings stay as they are."""
+    def plain(match: re.Match) -> str:
+        found = match[0]
+        if found[0] == '"' or len(found) > _LONGEST or abs(Decimal(found).adjusted()) > _LONGEST:
+            return found
+        return format(Decimal(found), "f")
+    return _STRING_OR_EXPONENT.sub(plain, text)
+
+
 class RawNumber(str):
     """A JSON number kept exactly as written in the source."""
 

@@ -16,6 +16,7 @@ from pricewatch.operators import changes as C
 from pricewatch.operators import extract as X
 from pricewatch.operators import history as H
 from pricewatch.operators import market_watch as W
+from pricewatch.operators import offers
 from pricewatch.operators import replay as P
 from pricewatch.operators import reports as Q
 from pricewatch.operators import responses as R
@@ -488,3 +489,21 @@ def price_index(spark, tables_dir):
 def repair_history(spark, tables_dir):
     """Write a clean copy of the history store, removed rows set apart with a reason, and return it."""
     return W.repair_history(_tables(spark, tables_dir).price_history, fresh_dir(spark, "repaired"))
+
+
+def cross_market_offers(spark, tables_dir):
+    """The same product on two marketplaces, by its title, and where it is cheaper."""
+    return offers.cross_market_offers(_tables(spark, tables_dir).price_history)
+
+
+def subscription_changes(spark, tables_dir):
+    """Saved searches added, resumed, paused and dropped from one folder snapshot to the next."""
+    t = _tables(spark, tables_dir)
+    return U.subscription_changes(t.request_snapshots, t.markets)
+
+
+def chat_digest(spark, tables_dir):
+    """Each chat's backtest alerts of a day as one message, biggest falls first."""
+    obs = _tables(spark, tables_dir).observations
+    return A.chat_digest(P.alerts_from_log(P.replay_runs(obs), P.priced_chats(obs), keep=["load_date", "title", "url"],
+                                           chat_rows=obs.filter(H.priced()).select(*P.RUN_KEY)))

@@ -88,7 +88,7 @@ def explode_goods(answers: DataFrame, keep=("market", "run_id", "request")) -> D
     carry = keep + ["layout", "product_url_template"]
     e, items = F.col("_e"), F.col("layout") == "items"
     # parse each document once, in a projection, before the generator
-    docs = answers.select(*carry, J.parse_document(F.col("body")).alias("_doc"))
+    docs = J.with_exact_numbers(answers.select(*carry, "body")).select(*carry, J.parse_document(F.col("body")).alias("_doc"))
     exploded = docs.select(*carry, F.explode(layout_list(F.col("_doc"), F.col("layout"))).alias("_e"))
 
     def pick(i):
@@ -125,8 +125,8 @@ def explode_custom(answers: DataFrame, name: str, layout: Layout,
                    keep=("market", "run_id", "request")) -> DataFrame:
     """Hits of answers in a custom layout ``name``."""
     keep = list(keep)
-    docs = answers.filter(F.col("layout") == name).select(
-        *keep, "product_url_template", J.parse_document(F.col("body")).alias("_doc"))
+    own = answers.filter(F.col("layout") == name).select(*keep, "product_url_template", "body")
+    docs = J.with_exact_numbers(own).select(*keep, "product_url_template", J.parse_document(F.col("body")).alias("_doc"))
     rows = docs.select(*keep, "product_url_template",
                        F.explode(J.array_at(F.col("_doc"), layout.list_path)).alias("_e"))
     fields = layout.to_good(F.col("_e"), F.col("product_url_template"))

@@ -201,11 +201,14 @@ WHERE b.later_first < o.ingested_at
 def price_volatility(log: DataFrame) -> DataFrame:
     """Per good: logged runs, price moves, and its largest fall and rise in percent (null if it never fell or rose).
 
+    A percentage needs two prices above 0; other moves only count as moves.
+
     Goods that move often or far flood their subscribers with alerts; this
     ranks them over the whole archive.  Only goods with at least one move
     (a logged run after the first) appear.
     """
-    move = (F.lit(100.0) / F.col("price_from")) * (F.col("price_from") - F.col("price_to"))
+    move = F.when((F.col("price_from") > 0) & (F.col("price_to") > 0),
+                  (F.lit(100.0) / F.col("price_from")) * (F.col("price_from") - F.col("price_to")))
     return (log.groupBy(*KEY).agg(
                 F.count(F.lit(1)).alias("logged"),
                 F.count("price_from").alias("moves"),
@@ -229,8 +232,8 @@ def chat_daily_alerts(log: DataFrame, chats: DataFrame, chat_rows: DataFrame | N
 
 PRICE_VOLATILITY_SQL = f"""
 SELECT market, good_id, count(*) AS logged, count(price_from) AS moves,
-       max((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to)) FILTER (WHERE price_to < price_from) AS max_fall_pct,
-       max(-((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to))) FILTER (WHERE price_to > price_from) AS max_rise_pct
+       max((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to)) FILTER (WHERE price_to < price_from AND price_to > 0) AS max_fall_pct,
+       max(-((CAST(100 AS DOUBLE) / price_from) * (price_from - price_to))) FILTER (WHERE price_to > price_from AND price_from > 0) AS max_rise_pct
 FROM ({REPLAY_RUNS_SQL}) l GROUP BY market, good_id HAVING count(price_from) > 0
 """
 
@@ -241,3 +244,20 @@ SELECT a.market, a.chat_id, l.load_date, count(*) AS alerts, count(DISTINCT a.go
 FROM alerts a JOIN log l ON a.market = l.market AND a.good_id = l.good_id AND a.run_id = l.run_id
 GROUP BY a.market, a.chat_id, l.load_date
 """
+
+CHAT_DIGEST_SQL = f"""
+WITH log AS ({REPLAY_RUNS_SQL}), alerts AS ({REPLAY_ALERTS_SQL}),
+entries AS (
+  SELECT a.chat_id, l.load_date, a.market, a.good_id, count(*) AS alerts,
+         coalesce(first(a.price_from ORDER BY a.run_id), 0) AS old, last(a.price_to ORDER BY a.run_id) AS new,
+         last(coalesce(l.title, 'null') ORDER BY a.run_id) AS title, last(l.url ORDER BY a.run_id) AS url
+  FROM alerts a JOIN log l ON a.market = l.market AND a.good_id = l.good_id AND a.run_id = l.run_id
+  GROUP BY a.chat_id, l.load_date, a.market, a.good_id),
+digests AS (
+  SELECT chat_id, load_date, CAST(sum(alerts) AS BIGINT) AS alerts, count(*) AS goods,
+         replace(string_agg('<b>' || title || '</b>' || chr(10) || ' <s>' || old || ' руб</s>  →  ' || new || ' руб' || chr(10) || url,
+                            chr(10) || chr(10) ORDER BY old - new DESC, market, good_id), '"', '''''') AS text
+  FROM entries GROUP BY chat_id, load_date)
+SELECT *, CAST(json_object('chat_id', chat_id, 'text', text, 'parse_mode', 'html', 'disable_notification', false) AS VARCHAR) AS payload
+FROM digests
+"""

@@ -11,7 +11,7 @@ files get a status instead of stopping the run:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pricewatch.functions.json import request_file_facts
 
@@ -98,6 +98,46 @@ def request_status_counts(request_files: DataFrame, markets: DataFrame) -> DataF
             .agg(F.count(F.lit(1)).alias("files")))
 
 
+def search_states(snapshots: DataFrame, markets: DataFrame) -> DataFrame:
+    """(market, snapshot_date, chat_id, request, active): each search in each snapshot of the request folders.
+
+    A search is active if any of its files is.  Files mostly stay the same from day to day, so each
+    text is parsed once for all its days.
+    """
+    days = (_with_dirs(snapshots, markets).filter(kept_by_scan(markets))
+            .groupBy("market", flatten_text(F.col("text")).alias("text")).agg(F.collect_set("snapshot_date").alias("days")))
+    facts = (with_facts(days).filter("_f.parsed and _f.is_object and _f.chat_id is not null and _f.request is not null")
+             .select("market", "_f.chat_id", "_f.request", "_f.active", F.explode("days").alias("snapshot_date")))
+    return facts.groupBy("market", "snapshot_date", "chat_id", "request").agg(F.max("active").alias("active"))
+
+
+def subscription_changes(snapshots: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per snapshot of a market's request folder: active searches, and those added, resumed, paused and dropped.
+
+    Each snapshot is compared with the market's previous one, however long ago that is.  A day
+    without rows of a market is no snapshot of it, and the first one has nothing to compare with.
+    """
+    # one small row per market and day
+    by_day = Window.partitionBy("market").orderBy("snapshot_date")
+    taken = (snapshots.select("market", "snapshot_date").distinct()
+             .withColumns({"before": F.lag("snapshot_date").over(by_day), "after": F.lead("snapshot_date").over(by_day)}))
+    by_search = Window.partitionBy("market", "chat_id", "request").orderBy("snapshot_date")
+    seen = (search_states(snapshots, markets).join(taken, ["market", "snapshot_date"])
+            .withColumns({"was": F.when(F.lag("snapshot_date").over(by_search) == F.col("before"), F.lag("active").over(by_search)),
+                          "stays": F.coalesce(F.lead("snapshot_date").over(by_search) == F.col("after"), F.lit(False))}))
+
+    def count(condition, name):
+        return F.count(F.when(condition, 1)).alias(name)
+
+    active, was = F.col("active"), F.col("was")
+    present = seen.groupBy("market", "snapshot_date").agg(
+        count(active, "active"), count(active & was.isNull(), "added"), count(active & ~was, "resumed"), count(~active & was, "paused"))
+    gone = seen.filter(active & ~F.col("stays")).groupBy("market", F.col("after").alias("snapshot_date")).agg(F.count("*").alias("dropped"))
+    return (taken.filter("before is not null").select("market", "snapshot_date")
+            .join(present, ["market", "snapshot_date"], "left").join(gone, ["market", "snapshot_date"], "left")
+            .select("market", "snapshot_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("active", "added", "resumed", "paused", "dropped")]))
+
+
 # Equivalent SQL over tables ``request_files`` and ``markets``, for tests.
 SCAN_REQUEST_FILES_SQL = """
 SELECT f.path, f.market, regexp_replace(f.text, '[\\r\\n]', '', 'g') AS text

@@ -16,6 +16,7 @@ POLL_RUNS = struct(("market", S), ("run_id", I), ("started_at", TS))
 REQUEST_FILES = struct(("path", S), ("market", S), ("text", S))
 RESPONSES = struct(("market", S), ("run_id", I), ("request", S), ("status", I),
                    ("body", S), ("fetched_at", TS))
+REQUEST_SNAPSHOTS = struct(("market", S), ("snapshot_date", S), ("path", S), ("text", S))
 HISTORY = struct(("good_id", S), ("market", S), ("title", S), ("price_from", I),
                  ("url", S), ("load_date", S), ("load_time", S))
 OBSERVATIONS = struct(("market", S), ("run_id", I), ("chat_id", S), ("good_id", S),
@@ -30,6 +31,7 @@ TABLES = {
     "price_history": HISTORY,
     "observations": OBSERVATIONS,
     "later_responses": RESPONSES,
+    "request_snapshots": REQUEST_SNAPSHOTS,
 }
 
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch.schemas import TABLES
+from pricewatch.session import fresh_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,6 +24,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the cluster's shared folder and read it back.
+
+    For tables that several steps need: they are computed once, and later steps
+    reread files that outlive a lost executor.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    schema = df.schema
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 class Tables:
     """Lazy accessors for the tables of one table set."""
 

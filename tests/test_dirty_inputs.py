@@ -26,12 +26,27 @@ def test_only_whole_documents_parse(spark):
 
 def test_whole_numbers(spark):
     whole = ["100", "100.0", "1e2", '" 100 "', '"1.00e2"']
-    other = ['"+5"', '"0100"', '"5."', '".5e1"', '"100\\u0000"', "99.9999999999999999999", '"99.9999999999999999999"', "1.5", "true", '""']
+    other = ['"+5"', '"0100"', '"5."', '".5e1"', '"100\\u0000"', "99.9999999999999999999", "5e-1", '"99.9999999999999999999"', "1.5", "true", '""']
     df = spark.createDataFrame([(t,) for t in whole + other], "t string")
     got = {r.t: r.n for r in df.select("t", J.whole_number_or(J.parse_document(F.col("t"))).alias("n")).collect()}
     assert got == {**dict.fromkeys(whole, 100), **dict.fromkeys(other, 0)}
 
 
+def test_numbers_with_exponents_are_read_exactly(spark):
+    ids = {"1e-30": "", "12345678901234567e0": "12345678901234567", "1.5e1": "15", "1.5e0": "", "0e-5": "0", "-12e2": "-1200", "1e400": "", "9e999999999": "",
+           '"1e-30"': "", '"12345678901234567e0"': "12345678901234567", '"100e-2"': "1", '"1e99999999999999999999"': ""}
+    prices = {"10000000000000000000001e-20": 0, "10000000000000000000000e-20": 100, "1e2": 100, '"10000000000000000000001e-20"': 0}
+    body = '{"data": {"products": [%s]}}'
+    goods = ['{"id": %s, "name": "5, 1e5, \\" 2e5", "salePriceU": 700}' % i for i in ids]
+    items = ['{"priceFrom": %s, "goods": {"goodsId": "1", "title": "t", "webUrl": "u"}}' % p for p in prices]
+    markets = spark.createDataFrame([("a", "items", "A", "s", None, "UTC"), ("b", "products", "B", "s", "/{id}", "UTC")], MARKETS)
+    rows = [("b", i, "r", 200, body % g, None) for i, g in enumerate(goods)] + [("a", i, "r", 200, '{"items": [%s]}' % g, None) for i, g in enumerate(items)]
+    got = {(r.market, r.run_id): r for r in extract.extract_goods(spark.createDataFrame(rows, RESPONSES), markets).collect()}
+    assert [got["b", i].good_id for i in range(len(ids))] == list(ids.values())
+    assert {got["b", i].title for i in range(len(ids))} == {got["b", 0].title} and '5, 1e5, " 2e5' in got["b", 0].title
+    assert [got["a", i].price_from for i in range(len(prices))] == list(prices.values())
+
+
 REQUESTS = ['\n\t{"b": 1, "a": 2}\r\n', '{"b": 1}{"a": 2}', '{"\U0001f600": 1, "": 2}', '{"a": 1.50}', "https://shop.example/?a=1", '{"x": [', '{"k": "\\ud83d"}']
 
 
