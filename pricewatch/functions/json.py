@@ -32,8 +32,9 @@ def parse(text: Column) -> Column:
 
 _JSON_BLANKS = " \t\n\r"
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-_LONG_FRACTION = r"\.[0-9]{18}[0-9]*[1-9]"  # beyond the digits of the decimal type
-_EXPONENT = r"^-?([0-9]+)(?:\.([0-9]+))?[eE]([+-]?[0-9]+)$"
+# Beyond the digits of the decimal type.  With a negative exponent this is decided by the
+# number of places; only texts in quotes come with one (see ``with_exact_numbers``).
+_LONG_FRACTION = r"\.[0-9]{18}[0-9]*[1-9]|\.[0-9]{10,}[eE]-|[eE]-0*[1-9][0-9]"
 _EXPONENT_IN_DOCUMENT = r"[:\[,][ \t\n\r]*-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]"
 
 
@@ -100,22 +101,13 @@ def text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def _has_fraction(number: Column) -> Column:
-    """Whether a number with an exponent has digits after the point once it is written out."""
-    whole, after, exponent = (F.regexp_extract(number, _EXPONENT, i) for i in (1, 2, 3))
-    digits = F.concat(whole, after)
-    last = F.length(F.rtrim(digits, F.lit("0")))
-    return (last > 0) & (F.length(whole) + exponent.try_cast("long") < last)
-
-
 def wide_decimal(text_col: Column) -> Column:
     """The value of a text that is a JSON number, blanks around it allowed; else null.
 
-    Numbers whose fraction has more digits than the type holds give null, too.
+    Numbers whose fraction may have more digits than the type holds give null, too.
     """
     number = F.btrim(text_col, F.lit(_JSON_BLANKS))
-    cut_off = F.when(number.rlike("[eE]"), _has_fraction(number)).otherwise(number.rlike(_LONG_FRACTION))
-    return F.when(number.rlike(_JSON_NUMBER) & ~cut_off, number.try_cast(_WIDE_DECIMAL))
+    return F.when(number.rlike(_JSON_NUMBER) & ~number.rlike(_LONG_FRACTION), number.try_cast(_WIDE_DECIMAL))
 
 
 def string_from(kind_col: Column, text_col: Column, default: str = "") -> Column:

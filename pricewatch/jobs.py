@@ -26,12 +26,13 @@ from pricewatch.operators.runs import chosen_runs, in_run
 from pricewatch.plans import ingest as I
 from pricewatch.plans import monitor as M
 from pricewatch.plans import replay as PR
-from pricewatch.schemas import RESPONSES, STORE_ROW_COLUMNS
+from pricewatch.schemas import HISTORY, RESPONSES, STORE_ROW_COLUMNS
 from pricewatch.session import configure, fresh_dir
 from pricewatch.sources import outbox as O
 from pricewatch.sources.history_store import HistoryStore, run_stamps
-from pricewatch.sources.tables import Tables
-from pricewatch.streaming.changes import StreamingChangeLog, observation_stream, table_stream
+from pricewatch.sources.baseline_store import BaselineStore
+from pricewatch.sources.tables import Tables, table_stream
+from pricewatch.streaming.changes import StreamingChangeLog, observation_stream
 from pricewatch.streaming.snapshot import StreamingSnapshot
 
 
@@ -507,3 +508,11 @@ def chat_digest(spark, tables_dir):
     obs = _tables(spark, tables_dir).observations
     return A.chat_digest(P.alerts_from_log(P.replay_runs(obs), P.priced_chats(obs), keep=["load_date", "title", "url"],
                                            chat_rows=obs.filter(H.priced()).select(*P.RUN_KEY)))
+
+
+def maintain_baseline(spark, tables_dir):
+    """Merge the price history, read as a stream of appends, into a stored baseline and return it."""
+    _tables(spark, tables_dir)
+    baselines = BaselineStore(spark, fresh_dir(spark, "baselines"))
+    baselines.follow(table_stream(spark, _table_file(tables_dir, "price_history"), HISTORY))
+    return baselines.read()

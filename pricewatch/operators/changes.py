@@ -29,7 +29,12 @@ def baseline_for(history: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def compare_prices(hits: DataFrame, history: DataFrame, how: str = "full") -> DataFrame:
-    """Priced hits lined up with baselines of the same good.
+    """Priced hits lined up with baselines of the same good, computed from the history."""
+    return compare_with(hits, baseline_for(history, hits), how)
+
+
+def compare_with(hits: DataFrame, baseline: DataFrame, how: str = "full") -> DataFrame:
+    """Priced hits lined up with the ``baseline`` rows of the same good.
 
     ``new_*`` columns come from the hit, ``old_*`` and ``avg_price`` from the
     baseline.  ``how="full"`` keeps unmatched rows of both sides.  Matches are
@@ -38,7 +43,7 @@ def compare_prices(hits: DataFrame, history: DataFrame, how: str = "full") -> Da
     new = hits.filter(priced()).select(
         *KEY, "run_id", "chat_id", F.col("title").alias("new_title"),
         F.col("price_from").alias("new_price"), F.col("url").alias("new_url"))
-    old = baseline_for(history, hits).select(
+    old = baseline.select(
         *KEY, F.col("title").alias("old_title"), F.col("price_from").alias("old_price"),
         F.col("url").alias("old_url"), "avg_price")
     matched = salted_join(new, old, list(KEY), "inner" if how == "inner" else "left")
@@ -88,6 +93,11 @@ def price_changes(hits: DataFrame, history: DataFrame) -> DataFrame:
     return changes_from_deltas(price_deltas(compare_prices(hits, history, how="left")))
 
 
+def price_changes_from(hits: DataFrame, baseline: DataFrame) -> DataFrame:
+    """:func:`price_changes` for baselines that are kept in a store."""
+    return changes_from_deltas(price_deltas(compare_with(hits, baseline, how="left")))
+
+
 def run_counts(hits: DataFrame, history: DataFrame) -> DataFrame:
     """Per market: priced hits of the run, and baseline rows they are compared with."""
     new_rows = (hits.filter(priced()).groupBy("market", "run_id")

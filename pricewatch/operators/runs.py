@@ -36,6 +36,19 @@ def run_condition(choice: dict):
     return reduce(lambda a, b: a | b, terms, F.lit(False))
 
 
+def in_runs(df: DataFrame, runs) -> DataFrame:
+    """Rows of ``df`` in any of the (market, run_id) pairs ``runs``, however many there are.
+
+    One list of runs per market keeps the filter flat, and it prunes partitions by market and run
+    before anything is read.
+    """
+    by_market: dict = {}
+    for market, run in runs:
+        by_market.setdefault(market, []).append(int(run))
+    terms = [F.col("market").eqNullSafe(F.lit(m)) & F.col("run_id").isin(sorted(found)) for m, found in by_market.items()]
+    return df.filter(reduce(lambda a, b: a | b, terms, F.lit(False)))
+
+
 def run_choice(df: DataFrame, run=None) -> DataFrame:
     """(market, run_id): the chosen run of each market, as a DataFrame."""
     spark = df.sparkSession

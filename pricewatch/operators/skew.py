@@ -34,9 +34,14 @@ def hot_keys(df: DataFrame, on, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> D
     return hot.select(*on, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts"))
 
 
+def default_rows_per_task(df: DataFrame) -> int:
+    """The session's setting."""
+    return int(df.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
                 spread=None, rows_per_task: int | None = None,
-                count_from: DataFrame | None = None) -> DataFrame:
+                count_from: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame:
     """``big.join(small, on, how)`` with hot keys of ``big`` split across tasks.
 
     ``spread`` names the columns of ``big`` whose hash picks a row's salt
@@ -44,14 +49,15 @@ def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     join, row for row.  ``count_from`` may give a cheaper table whose rows per
     key are at least ``big``'s (e.g. the rows ``big`` is a distinct of), so
     ``big`` itself is not computed twice; more salts than needed stay exact.
+    ``hot`` gives the hot keys (on..., _salts) where rows of ``big`` do not tell,
+    as when the result is much larger than either side.
     """
-    conf = big.sparkSession.conf
     if rows_per_task is None:
-        rows_per_task = int(conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
+        rows_per_task = default_rows_per_task(big)
     if how not in ("inner", "left", "left_outer", "leftouter"):
         raise ValueError(f"salting keeps results exact only for inner and left joins, not {how}")
     on = list(on)
-    found = hot_keys(big if count_from is None else count_from, on, rows_per_task)
+    found = hot_keys(big if count_from is None else count_from, on, rows_per_task) if hot is None else hot
     path = fresh_dir(big.sparkSession, "hot_keys")
     found.write.parquet(path)
     hot = big.sparkSession.read.schema(found.schema).parquet(path)

@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricewatch.operators.replay import RUN_KEY, alerts_from_log, reduce_runs
+from pricewatch.operators.runs import in_runs
 from pricewatch.operators.skew import salted_join
 from pricewatch.schemas import CHANGE_LOG_COLUMNS
 from pricewatch.sources.history_store import _exists
+from pricewatch.sources.tables import table_stream
 from pricewatch.streaming import state as S
 
 REDUCED_SCHEMA = ("market string, good_id string, run_id int, price_from int, title string, "
@@ -91,12 +93,8 @@ class StreamingChangeLog:
         runs = {(r.market, r.run_id) for r in changes.select("market", "run_id").distinct().collect()}
         if not runs:
             return
-        cond = F.lit(False)
-        for m, r in runs:
-            cond = cond | ((F.col("market") == m) & (F.col("run_id") == r))
         # partition pruning: only the chats of this batch's runs are read
-        chats = (self.spark.read.schema(CHATS_SCHEMA).option("basePath", self.chats)
-                 .parquet(self.chats).filter(cond))
+        chats = in_runs(self.spark.read.schema(CHATS_SCHEMA).option("basePath", self.chats).parquet(self.chats), runs)
         # chats of the epochs up to the one that delivered the run; later ones were late
         delivered = changes.select(*RUN_KEY, F.col("batch_epoch").alias("_delivered"))
         seen = (salted_join(chats, delivered, RUN_KEY, "inner", spread=["chat_id"])
@@ -138,29 +136,6 @@ class StreamingChangeLog:
             .option("recursiveFileLookup", "true").parquet(self.alerts).select(*ALERT_COLUMNS))
 
 
-def table_stream(spark: SparkSession, path: str, schema,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table as a stream of its files.
-
-    A file source watches a folder; a table stored as a single file is read
-    through its folder with a filter on its name.
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def observation_stream(spark: SparkSession, path: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     from pricewatch.schemas import OBSERVATIONS

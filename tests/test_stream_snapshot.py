@@ -8,7 +8,7 @@ from pricewatch.operators import responses as R
 from pricewatch.operators import snapshot as N
 from pricewatch.operators import subscriptions as U
 from pricewatch.schemas import RESPONSES
-from pricewatch.streaming.changes import table_stream
+from pricewatch.sources.tables import table_stream
 from pricewatch.streaming.snapshot import StreamingSnapshot
 
 MARKETS = [("market_a", "items", "A", "s", None, "UTC")]
@@ -58,3 +58,26 @@ def test_restart_and_superseded_answers(spark):
     subs = U.load_subscriptions(files, markets)[0]
     batch = N.priced_hits(N.flatten_goods(R.ingest_responses(everything), subs, markets))
     assert sorted(batch.collect()) == sorted(restarted.rows().collect())
+
+
+def test_one_late_answer_rewrites_one_bucket(spark):
+    markets = spark.createDataFrame(MARKETS, "market string, layout string, request_dir string, store_name string, product_url_template string, time_zone string")
+    files = spark.createDataFrame([(f"/r/A/{i}.json", "market_a", '{"chatId": "%d", "isActive": true, "url": "/%d"}' % (i, i)) for i in range(30)],
+                                  "path string, market string, text string")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job = StreamingSnapshot(spark, scratch, lambda: (markets, files), buckets=8)
+
+    def stored():
+        return {os.path.join(d, f) for d, _, names in os.walk(job.snapshot) for f in names if f.endswith(".parquet")}
+
+    job._batch(spark.createDataFrame([_answer(1, 10, [("g", 100)], f"/{i}") for i in range(30)], RESPONSES), 0)
+    before = stored()
+    job._batch(spark.createDataFrame([_answer(1, 50, [("g", 70)], "/3")], RESPONSES), 1)
+    assert len(before) == 8 and len(before - stored()) == 1
+    assert sorted(r.price_from for r in job.rows().collect()) == [70] + [100] * 29
+
+
+def test_filter_on_very_many_runs(spark):
+    from pricewatch.operators.runs import in_runs
+    runs = spark.range(20_000).selectExpr("if(id % 2 = 0, 'a', 'b') as market", "cast(id as int) as run_id")
+    assert in_runs(runs, [("a", i) for i in range(10_000)]).count() == 5_000
