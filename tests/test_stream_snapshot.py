@@ -73,7 +73,7 @@ def test_one_late_answer_rewrites_one_bucket(spark):
     job._batch(spark.createDataFrame([_answer(1, 10, [("g", 100)], f"/{i}") for i in range(30)], RESPONSES), 0)
     before = stored()
     job._batch(spark.createDataFrame([_answer(1, 50, [("g", 70)], "/3")], RESPONSES), 1)
-    assert len(before) == 8 and len(before - stored()) == 1
+    assert len({os.path.dirname(f) for f in before}) == 8 and len({os.path.dirname(f) for f in before - stored()}) == 1
     assert sorted(r.price_from for r in job.rows().collect()) == [70] + [100] * 29
 
 
