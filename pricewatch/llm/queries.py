@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricewatch.llm import (decontaminate, language, licenses, near_copies, packing, quality, reshard, secrets,
+from pricewatch.llm import (collocations, decontaminate, language, licenses, near_copies, packing, quality, reshard, secrets,
                             substrings, vectors)
 
 
@@ -112,3 +112,8 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word runs have a Jaccard similarity of at least 0.9."""
     return near_copies.near_copy_groups(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in every language."""
+    return collocations.collocations(_table(spark, folder, "documents").select("lang", "text"))
