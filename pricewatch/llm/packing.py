@@ -14,7 +14,10 @@ empty result.
 
 from __future__ import annotations
 
+import json
+import re
 from bisect import bisect_left, insort
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +30,42 @@ END = 0
 _TOKENS: dict[str, "WordTokens"] = Kept()  # a Python worker keeps what it has learned for its next task
 
 
+#: Tokenizers whose pattern ends so never join a run of letters with what stands beside it.
+LETTERS_APART = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Letters with one plain lower-case form, and a mark that may follow them.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+
+
+def folds_plain_words(spec: dict) -> bool:
+    """Whether a tokenizer lower-cases words and encodes runs of letters on their own, whatever follows."""
+    normalizers = (spec.get("normalizer") or {}).get("normalizers", [])
+    splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    return ([n["type"] for n in normalizers] == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in splits] == ["Split", "ByteLevel"]
+            and splits[0]["pattern"].get("Regex", "").endswith(LETTERS_APART) and not splits[1].get("use_regex")
+            and not splits[1].get("add_prefix_space") and spec["model"]["type"] == "BPE")
+
+
 class WordTokens:
-    """Token ids of words seen so far, for tokenizers that treat words between blanks on their own."""
+    """Token ids of words seen so far, for tokenizers that treat words between blanks on their own.
+
+    Where the tokenizer allows it, words that differ only in capitals or a mark at the end are
+    encoded once.
+    """
 
     LIMIT = 2_500_000  # words kept; then the memory starts anew
+    PLAIN_LIMIT = 600_000  # the same for lower-case words
     MARK = "\ue000"  # stands between words that are encoded together
 
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(spec)
         self.mark = self.encode_each([self.MARK])[0]
+        self.folds = folds_plain_words(json.loads(spec))
+        alone = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # letters as the model sees their bytes
+        self.letters = str.maketrans({c: alone.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c.isalpha()})
+        self.marks = {c: tuple(self.encode_each([c])[0].tolist()) for c in ".,;:!?"}
+        self.plain: dict[str, tuple[int, ...]] = dict(self.marks)
         self.forget()
 
     def forget(self) -> None:
@@ -46,7 +75,7 @@ class WordTokens:
     def encode_each(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_words(self, new: list[str]) -> list[np.ndarray]:
+    def encode_joined(self, new: list[str]) -> list[np.ndarray]:
         """Ids of each word; most are encoded in one go, as the library has a high cost per call."""
         out: list[np.ndarray] = []
         for i in range(0, len(new), 500):
@@ -63,6 +92,32 @@ class WordTokens:
                 out += self.encode_each(some)
         return out
 
+    def encode_words(self, new: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The ids of all words in a row, and each word's number of ids."""
+        if not self.folds:
+            coded = self.encode_joined(new)
+            return np.concatenate(coded), [len(x) for x in coded]
+        if len(self.plain) > self.PLAIN_LIMIT:
+            self.plain = dict(self.marks)
+        plain, tokenize, match = self.plain, self.tokenizer.model.tokenize, PLAIN_WORD.fullmatch
+        coded: list[tuple[int, ...]] = []
+        others = []
+        for word in new:
+            found = match(word)
+            if found is None:
+                others.append(len(coded))
+                coded.append(())
+                continue
+            letters, mark = found.groups()
+            letters = letters.lower()
+            ids = plain.get(letters)
+            if ids is None:
+                ids = plain[letters] = tuple([token.id for token in tokenize(letters if letters.isascii() else letters.translate(self.letters))])
+            coded.append(ids + plain[mark] if mark else ids)
+        for i, ids in zip(others, self.encode_joined([new[i] for i in others]), strict=True):
+            coded[i] = tuple(ids.tolist())
+        return np.array(list(chain.from_iterable(coded)), np.uint32), list(map(len, coded))
+
     def encode(self, w: Words) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words in a row, and the number of ids of each word."""
         if len(self.hashes) > self.LIMIT:
@@ -71,10 +126,11 @@ class WordTokens:
         at = np.searchsorted(self.hashes, unique)
         new = np.flatnonzero(np.append(self.hashes, 0)[at] != unique) if len(self.hashes) else np.arange(len(unique))
         if len(new):
-            coded = self.encode_words([w.data[w.start[i]:w.end[i]].tobytes().decode() for i in first[new]])
+            text, at_new = w.data.tobytes(), first[new]
+            coded, lengths = self.encode_words([text[a:b].decode() for a, b in zip(w.start[at_new].tolist(), w.end[at_new].tolist(), strict=True)])
             places = len(self.ends) - 1 + np.arange(len(new))
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in coded]))
-            self.ids = np.concatenate([self.ids, *coded])
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(lengths))
+            self.ids = np.append(self.ids, coded)
             self.hashes, self.places = np.insert(self.hashes, at[new], unique[new]), np.insert(self.places, at[new], places)
             at = np.searchsorted(self.hashes, unique)
         place = self.places[at][which]
