@@ -9,7 +9,8 @@ A phrase that occurs ``least`` times consists of shorter ones that do so, too, s
 first, then pairs, then all longer phrases at once, each time only where the shorter ones are
 frequent.  Tasks know these from a table of bits of fixed size, which lets through a few others but
 drops none.  While counting, a phrase is a 64-bit code.  Tasks write sorted runs of codes and counts for each range of
-codes, which are merged range by range; texts are looked up for frequent phrases only.
+codes, which are merged range by range.  The merge also picks one document of each frequent phrase,
+and only that one and its copies tell the phrase's text.
 
 Letters A to Z are lower-cased.  Texts are cut at . , ; : ! ? and line breaks, and phrases do not
 cross a cut.  Null and empty texts have no words, a null language is ``und``, and every row counts,
@@ -75,18 +76,25 @@ def _known(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes in order, and the sum of each one's counts."""
-    every, number = np.concatenate(codes), np.concatenate(counts)
-    order = np.argsort(every)
-    every = every[order]
-    at = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
-    return every[at], np.add.reduceat(number[order], at) if len(at) else number
+def _told(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """One code for a phrase and a document."""
+    return mix(codes ^ docs.astype(np.uint64))
 
 
-def _frequent_bits(counted: DataFrame) -> np.ndarray:
+def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes in order, the sum of each one's counts, and its lowest document."""
+    codes, counts, docs = map(np.concatenate, zip(*parts))
+    order = np.argsort(codes)
+    codes = codes[order]
+    at = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    if not len(at):
+        return codes, counts, docs
+    return codes[at], np.add.reduceat(counts[order], at), np.minimum.reduceat(docs[order], at)
+
+
+def _frequent_bits(counted: DataFrame, column: str = "code") -> np.ndarray:
     """FILTER_BITS bits, set for the codes of the phrases."""
-    at = F.col("code").bitwiseAND(FILTER_BITS - 1)
+    at = F.col(column).bitwiseAND(FILTER_BITS - 1)
     found = (counted.select(F.floor(at / 32768).cast("int").alias("part"), (at % 32768).alias("bit"))
              .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
     bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
@@ -98,13 +106,14 @@ def _frequent_bits(counted: DataFrame) -> np.ndarray:
 def count_phrases(docs: DataFrame, sizes: range, least: int, ranges: int, shorter: DataFrame | None = None) -> DataFrame:
     """``code`` and ``f`` of phrases that occur ``least`` times, for numbers of words in ``sizes``.
 
-    ``shorter`` has the frequent phrases of a word less than the first size.
+    ``told`` is a code of the phrase in the document that tells its text.  ``shorter`` has the frequent phrases of a word less than the first size.
     """
     bits = None if shorter is None else docs.sparkSession.sparkContext.broadcast(_frequent_bits(shorter))
     edges = [-(-(i << 64) // ranges) for i in range(1, ranges)]
 
     def scan(batch):
-        languages, codes, counts = batch["lang_sum"].to_numpy().view(np.uint64), [], []
+        languages, found_runs = batch["lang_sum"].to_numpy().view(np.uint64), []
+        texts = (batch["text_sum"].to_numpy().view(np.uint64) >> np.uint64(32)).astype(np.uint32)
         for w in words(batch["text"], INSIDE, LOWER):
             found, within = Phrases(w, languages[w.rows]), None
             if bits is not None:
@@ -113,35 +122,37 @@ def count_phrases(docs: DataFrame, sizes: range, least: int, ranges: int, shorte
             for n in sizes:
                 first, new = found.find(n, within)
                 within = found.marks(first)
-                distinct, number = np.unique(new, return_counts=True)
-                codes.append(distinct)
-                counts.append(number)
-        if codes:
-            distinct, number = _summed(codes, counts)
-            cuts = np.searchsorted(distinct, np.array(edges, np.uint64))
-            parts = [(i, c.tobytes(), f.astype(np.int64).tobytes()) for i, (c, f) in enumerate(zip(np.split(distinct, cuts), np.split(number, cuts))) if len(c)]
+                found_runs.append(_merged([(new, np.ones(len(new), np.int64), texts[w.rows][found.doc[first]])]))
+        if found_runs:
+            run = _merged(found_runs)
+            cuts = np.searchsorted(run[0], np.array(edges, np.uint64))
+            parts = [(i, *(x.tobytes() for x in part)) for i, part in enumerate(zip(*(np.split(x, cuts) for x in run))) if len(part[0])]
             if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.binary(), pa.binary()))], names=["range", "codes", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), *[pa.binary()] * 3))], names=["range", "codes", "counts", "docs"])
 
     def merge(batches):
         for run in runs(batches, ["range"]):
-            codes, number = _summed([np.frombuffer(c, np.uint64) for c in run["codes"].to_pylist()], [np.frombuffer(c, np.int64) for c in run["counts"].to_pylist()])
+            columns = [[np.frombuffer(x, kind) for x in run[c].to_pylist()] for c, kind in (("codes", np.uint64), ("counts", np.int64), ("docs", np.uint32))]
+            codes, number, docs = _merged(list(zip(*columns)))
             often = number >= least
-            yield pa.RecordBatch.from_arrays([pa.array(codes[often].view(np.int64)), pa.array(number[often])], names=["code", "f"])
+            codes, number, told = codes[often], number[often], _told(codes[often], docs[often])
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(number), pa.array(told.view(np.int64))], names=["code", "f", "told"])
 
-    sorted_runs = map_arrow(docs, scan, "range int, codes binary, counts binary")
-    return stored(sorted_runs.repartition(ranges, "range").sortWithinPartitions("range").mapInArrow(merge, "code long, f long"), "phrases")
+    sorted_runs = map_arrow(docs, scan, "range int, codes binary, counts binary, docs binary")
+    return stored(sorted_runs.repartition(ranges, "range").sortWithinPartitions("range").mapInArrow(merge, "code long, f long, told long"), "phrases")
 
 
 def phrase_counts(docs: DataFrame, counted: DataFrame, longest: int) -> DataFrame:
     """``lang``, ``phrase`` and ``f`` of the phrases of ``counted``; the row without a phrase has all words of the language."""
     bits = docs.sparkSession.sparkContext.broadcast(_frequent_bits(counted))
+    tellers = docs.sparkSession.sparkContext.broadcast(_frequent_bits(counted, "told"))
     names = ["lang", "phrase", "code", "f"]
 
     def scan(batches):
-        told = np.zeros(0, np.uint64)  # each task names a phrase once
+        told = np.zeros(0, np.uint64)  # of copies in one task, the first tells
         for batch in batches:
             languages = batch["lang_sum"].to_numpy().view(np.uint64)
+            texts = (batch["text_sum"].to_numpy().view(np.uint64) >> np.uint64(32)).astype(np.uint32)
             for w in words(batch["text"], INSIDE, LOWER):
                 found, within = Phrases(w, languages[w.rows]), None
                 rows = pa.array(np.arange(w.rows.start, w.rows.stop))
@@ -151,6 +162,8 @@ def phrase_counts(docs: DataFrame, counted: DataFrame, longest: int) -> DataFram
                     known = _known(codes, bits.value)
                     first, codes = first[known], codes[known]
                     within = found.marks(first)
+                    own = _known(_told(codes, texts[w.rows][found.doc[first]]), tellers.value)
+                    first, codes = first[own], codes[own]
                     distinct, at = np.unique(codes, return_index=True)
                     place = np.searchsorted(told, distinct)
                     new = told[np.minimum(place, len(told) - 1)] != distinct if len(told) else np.ones(len(distinct), bool)
@@ -176,7 +189,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     percent of their occurrences are left out.
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    docs = docs.withColumn("lang_sum", F.xxhash64("lang"))
+    docs = docs.withColumns({"lang_sum": F.xxhash64("lang"), "text_sum": F.xxhash64("text")})
     ranges = max(-(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES), 1)
     single = count_phrases(docs, range(1, 2), least, ranges)
     pairs = count_phrases(docs, range(2, 3), least, ranges, single)
