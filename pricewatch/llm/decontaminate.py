@@ -81,10 +81,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10, part_bytes
                   text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """Columns of ``docs`` with ``n_words``, ``hit_spans`` (word ranges, end exclusive) and ``items`` found.
 
-    A column of ``docs`` with one of these names is replaced.
+    A column of ``docs`` with one of these names is replaced.  Items without an id are named "".
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(text_col, F.lit("")).alias("text"))
+    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.coalesce(text_col, F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // part_bytes + 1
     docs = docs.drop("n_words", "hit_spans", "items")
@@ -119,6 +119,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10, part_bytes
     return result
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame, n: int = 10, **options) -> DataFrame:
-    """The documents without any passage of the test items; all others are dropped."""
-    return find_passages(docs, benchmark, n, **options).where(F.size("items") == 0).select(docs.columns)
+def clean_documents(docs: DataFrame, benchmark: DataFrame, n: int = 10, least: int = 2, **options) -> DataFrame:
+    """The documents without any passage of the test items; all others are dropped.
+
+    Items of fewer than ``least`` words, a mere "Yes", also stand in texts that never saw the test, so they drop none.
+    """
+    word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+    telling = benchmark.where(F.regexp_count(options.get("text_col", "text"), F.lit(word)) >= least)
+    return find_passages(docs, telling, n, **options).where(F.size("items") == 0).select(docs.columns)
