@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pricewatch.operators import alerts as A
 from pricewatch.operators import changes as C
 from pricewatch.operators import extract as X
+from pricewatch.operators import forecast
 from pricewatch.operators import history as H
 from pricewatch.operators import market_watch as W
-from pricewatch.operators import offers
+from pricewatch.operators import offers, polling, price_series
 from pricewatch.operators import replay as P
 from pricewatch.operators import reports as Q
 from pricewatch.operators import responses as R
@@ -516,3 +517,26 @@ def maintain_baseline(spark, tables_dir):
     baselines = BaselineStore(spark, fresh_dir(spark, "baselines"))
     baselines.follow(table_stream(spark, _table_file(tables_dir, "price_history"), HISTORY))
     return baselines.read()
+
+
+def daily_prices(spark, tables_dir):
+    """Every good's price on each calendar day, for price charts; the history only stores changes."""
+    return price_series.daily_prices(_tables(spark, tables_dir).price_history)
+
+
+def audit_history(spark, tables_dir):
+    """Goods whose stored price disagrees with what a run saw: they alert falsely, or not at all."""
+    t = _tables(spark, tables_dir)
+    return price_series.audit_history(t.observations, t.price_history, A.run_info(t.poll_runs, t.markets))
+
+
+def fall_forecast(spark, tables_dir):
+    """How likely each good is to get 5% cheaper within nine runs, with a backtest nine runs ago."""
+    obs = _tables(spark, tables_dir).observations
+    return forecast.fall_forecast(W.lowest_prices(obs), obs.groupBy("market").agg(F.max("run_id").alias("run_id")))
+
+
+def polling_plan(spark, tables_dir):
+    """Few saved searches that together still see 95% of all prices, to send marketplaces fewer requests."""
+    t = _tables(spark, tables_dir)
+    return polling.polling_plan(t.responses, t.markets, U.load_subscriptions(t.request_files, t.markets)[0])
