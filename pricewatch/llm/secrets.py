@@ -3,8 +3,8 @@
 Assigned secrets, access identifiers and long hexadecimal keys are reported
 wherever they stand.  Weaker candidates (a short access identifier, a token of
 mixed characters, an endpoint) are common in clean text.  They are reported only
-where an identifier and a token lie within ``SCOPE`` characters of each other;
-an endpoint is added if it is near both.
+where an identifier and a token lie within ``SCOPE`` characters of each other and
+do not overlap; an endpoint is added if it is near both, or holds them.
 
 Positions count code points, ends are exclusive.  Null texts count as empty.
 """
@@ -32,14 +32,15 @@ ENDPOINT = re.compile(r"\b(?:https?|ftp|postgres|mysql|mongodb|redis|s3)://[^\s\
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
 
 
-def _near(parts: list[Span], others: list[Span]) -> list[bool]:
-    """For each span whether one of ``others`` lies within SCOPE (both sorted by start)."""
+def _near(parts: list[Span], others: list[Span], apart: bool = True) -> list[bool]:
+    """For each span whether one of ``others`` lies within SCOPE (both sorted by start), without overlap if ``apart``."""
     starts = [s for s, _, _ in others]
     longest = max((e - s for s, _, e in others), default=0)
     found = []
     for start, _, end in parts:
         i = bisect_left(starts, start - SCOPE - longest)
-        while i < len(others) and others[i][0] <= end + SCOPE and others[i][2] < start - SCOPE:
+        while i < len(others) and others[i][0] <= end + SCOPE and (
+                others[i][2] < start - SCOPE or apart and others[i][0] < end and start < others[i][2]):
             i += 1
         found.append(i < len(others) and others[i][0] <= end + SCOPE)
     return found
@@ -58,7 +59,7 @@ def find_spans(text: str) -> list[Span]:
         linked = [t for t, near in zip(weak, _near(weak, anchors), strict=True) if near]
         names = [x for x, near in zip(names, _near(names, weak), strict=True) if near]
         hosts = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)] if linked else []
-        hosts = [h for h, a, b in zip(hosts, _near(hosts, anchors), _near(hosts, linked), strict=True) if a and b]
+        hosts = [h for h, a, b in zip(hosts, _near(hosts, anchors, False), _near(hosts, linked, False), strict=True) if a and b]
         sure += linked + names + hosts
     return sorted(set(sure))
 
