@@ -23,11 +23,10 @@ from pricewatch.llm.tables import id_hash, map_arrow, with_fields
 from pricewatch.llm.words import LOWER, slices
 
 UNKNOWN = "und"
-SYMBOLS = 64  # the most frequent bytes have a symbol each; 0 stands for all others
 
 
-def _codes(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each byte's symbol after the symbols of the two bytes before it, as one number; texts start after symbol 0."""
+def _before(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols two and one bytes before each byte; texts start after symbol 0."""
     before = np.zeros((2, len(symbols)), np.int32)
     before[0, 1:] = symbols[:-1]
     before[1, 2:] = symbols[:-2]
@@ -35,36 +34,51 @@ def _codes(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     before[:, starts] = 0
     second = starts[np.diff(np.append(starts, len(symbols))) > 1] + 1
     before[1, second] = 0
-    return (before[1] * SYMBOLS + before[0]) * SYMBOLS + symbols
+    return before[1], before[0]
 
 
-def code_lengths(counts: np.ndarray, others: int) -> np.ndarray:
-    """Bits of every symbol after every two symbols, given how often each triple was seen."""
-    cost = np.full(SYMBOLS, np.log2(SYMBOLS))
-    for level in (counts.sum((0, 1)), counts.sum(0), counts):
+def code_lengths(counts: np.ndarray, pairs: np.ndarray, others: int) -> np.ndarray:
+    """Bits of every symbol after every context, one row per context.
+
+    ``counts`` says how often each symbol came after each of ``pairs``, which hold the two symbols before it.  The
+    first rows of the result are the contexts of one symbol, for pairs that were never seen; then come ``pairs``.
+    """
+    size = counts.shape[1]
+    single = np.zeros((size, size))
+    np.add.at(single, pairs[:, 1], counts)
+
+    def refine(level, shorter):
         total = level.sum(-1, keepdims=True)
         kinds = (level > 0).sum(-1, keepdims=True)
         whole = np.maximum(total + kinds, 1)
         with np.errstate(divide="ignore"):
             own = -np.log2(level / whole)
-            escape = np.where(total > 0, -np.log2(np.maximum(kinds, 1) / whole), 0.0)
-        cost = np.where(level > 0, own, escape + cost)
-    cost[..., 0] += np.log2(max(others, 1))
-    return cost.astype(np.float32).ravel()
+        escape = np.where(total > 0, -np.log2(np.maximum(kinds, 1) / whole), 0.0)
+        return np.where(level > 0, own, escape + shorter)
+
+    after_one = refine(single, refine(single.sum(0), np.full(size, np.log2(size))))
+    cost = np.concatenate([after_one, refine(counts, after_one[pairs[:, 1]])])
+    cost[:, 0] += np.log2(max(others, 1))
+    return cost.astype(np.float32)
 
 
 class LanguageModel:
-    """Code-length tables of the learned languages."""
+    """Code-length tables of the learned languages.
+
+    ``symbols`` maps bytes to symbols (0: never seen), ``contexts`` two symbols to their row in every table.
+    """
 
-    def __init__(self, languages: list[str], symbols: np.ndarray, tables: list[np.ndarray]):
-        self.languages, self.symbols, self.tables = languages, symbols, tables
+    def __init__(self, languages: list[str], symbols: np.ndarray, contexts: np.ndarray, tables: list[np.ndarray]):
+        self.languages, self.symbols, self.contexts, self.tables = languages, symbols, contexts, tables
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best language's number and its share of the likelihood, per text."""
         best, share = [], []
         for _, data, offsets in slices(texts):
-            codes = _codes(self.symbols[data], offsets)
-            bits = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(t[codes], dtype=np.float64)])[offsets]) for t in self.tables])
+            symbols = self.symbols[data]
+            second, first = _before(symbols, offsets)
+            codes = self.contexts[second, first] * len(self.contexts) + symbols
+            bits = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(t.ravel()[codes], dtype=np.float64)])[offsets]) for t in self.tables])
             best.append(bits.argmin(0))
             share.append(1 / np.exp2(np.maximum(bits.min(0) - bits, -1000)).sum(0))
         return np.concatenate(best or [np.zeros(0, int)]), np.concatenate(share or [np.zeros(0)])
@@ -79,38 +93,43 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 2000, id_col: st
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, rows_per_language / sizes[k]))]) if sizes else F.lit(None)
     number = F.create_map(*[F.lit(x) for k, v in enumerate(languages) for x in (v, k)]) if sizes else F.lit(None)
     if not languages:
-        return LanguageModel([], np.zeros(256, np.int32), [])
+        return LanguageModel([], np.zeros(256, np.int32), np.zeros((1, 1), np.int32), [])
     sample = (rows.where(id_hash(id_col) < share[F.col(lang_col)] * float(1 << 31))
               .select(number[F.col(lang_col)].alias("lang"), F.col(text_col).alias("text")))
 
     def count(batches, symbols=None):
-        sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for lang in set(batch["lang"].to_pylist()):
                 own = batch["text"].filter(pa.compute.equal(batch["lang"], lang))
                 for _, data, offsets in slices(own):
-                    values = LOWER[data] if symbols is None else _codes(symbols[data], offsets)
-                    size = 256 if symbols is None else SYMBOLS ** 3
-                    sums[lang] = sums.get(lang, 0) + np.bincount(values, minlength=size)
-        for lang, found in sums.items():
-            code = np.flatnonzero(found)
-            yield pa.RecordBatch.from_pydict({"lang": np.full(len(code), lang, np.int32), "code": code.astype(np.int32), "n": found[code]})
+                    values = LOWER[data].astype(np.int32)
+                    if symbols is not None:
+                        values = symbols[data]
+                        second, first = _before(values, offsets)
+                        values = (second << 16) + (first << 8) + values
+                    code, n = np.unique(values, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"lang": np.full(len(code), lang, np.int32), "code": code.astype(np.int32), "n": n})
 
     schema = "lang int, code int, n long"
-    bytes_seen = sample.mapInArrow(count, schema).groupBy("code").agg(F.sum("n").alias("n")).collect()
-    frequent = [r["code"] for r in sorted(bytes_seen, key=lambda r: (-r["n"], r["code"]))][:SYMBOLS - 1]
+    # at most 256 rows: the bytes that occur; capitals have the symbol of their small letter
+    seen = sorted(r["code"] for r in sample.mapInArrow(count, schema).select("code").distinct().collect())
     symbols = np.zeros(256, np.int32)
-    symbols[frequent] = np.arange(1, len(frequent) + 1)
+    symbols[seen] = np.arange(1, len(seen) + 1)
     symbols = symbols[LOWER]
+    size = len(seen) + 1
     found = (sample.mapInArrow(lambda batches: count(batches, symbols), schema)
              .groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow())
     lang, code, n = (found[c].to_numpy() for c in ("lang", "code", "n"))
+    pairs, row = np.unique(code >> 8, return_inverse=True)
+    pairs = np.stack([pairs >> 8, pairs & 255], 1)
+    contexts = np.tile(np.arange(size, dtype=np.int32), (size, 1))  # pairs never seen: the row of the last symbol
+    contexts[pairs[:, 0], pairs[:, 1]] = size + np.arange(len(pairs))
     tables = []
     for k in range(len(languages)):
-        counts = np.zeros(SYMBOLS ** 3)
-        counts[code[lang == k]] = n[lang == k]
-        tables.append(code_lengths(counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS), 256 - len(frequent)))
-    return LanguageModel(languages, symbols, tables)
+        counts = np.zeros((len(pairs), size))
+        counts[row[lang == k], code[lang == k] & 255] = n[lang == k]
+        tables.append(code_lengths(counts, pairs, 256 - len(seen)))
+    return LanguageModel(languages, symbols, contexts, tables)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -280,9 +280,30 @@ def test_documents_without_any_language_label_are_kept(spark):
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(0, None), (1, None)]
 
 
+def test_languages_of_many_scripts(spark):
+    """Related languages differ only in rare letters of their script; more than 63 different bytes occur."""
+    rng = random.Random(5)
+    scripts = {"latin": 0x61, "greek": 0x3B1, "cyrillic": 0x430, "hebrew": 0x5D0, "arabic": 0x628, "devanagari": 0x905, "thai": 0xE01, "han": 0x4E00}
+    rows = []
+    for script, first in scripts.items():
+        letters = [chr(first + i) for i in range(20)]
+        for variant, own in enumerate((letters[12:16], letters[16:20])):
+            for _ in range(40):
+                text = " ".join("".join(rng.choices(letters[:12] + own, k=6)) for _ in range(40))
+                rows.append((len(rows), text, f"{script}{variant}", None))
+    rng.shuffle(rows)
+    assert len({b for _, t, _, _ in rows for b in t.encode()}) > 63
+    model = language.fit_languages(frame(spark, [r for r in rows if r[0] % 4]))
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(frame(spark, [r for r in rows if r[0] % 4 == 0]), model).collect()}
+    assert np.mean([found[n] == k for n, _, k, _ in rows if n % 4 == 0]) > 0.98
+
+
 def test_code_lengths_are_a_code():
-    counts = np.random.default_rng(0).poisson(0.02, (language.SYMBOLS,) * 3)
-    bits = language.code_lengths(counts, 1).reshape(counts.shape)
+    rng = np.random.default_rng(0)
+    pairs = np.argwhere(rng.random((30, 30)) < 0.2)
+    counts = rng.poisson(0.3, (len(pairs), 30))
+    bits = language.code_lengths(counts, pairs, 1)
+    assert bits.shape == (30 + len(pairs), 30)
     assert (2.0 ** -bits).sum(-1).max() <= 1 + 1e-4  # Kraft's inequality in every context
 
 
