@@ -49,11 +49,13 @@ def greedy_gains(readings: DataFrame, share: float) -> DataFrame:
         # a search that is the best for all its missing readings
         won = written(best.groupBy("market", "search", "gain").agg(F.count("*").alias("n")).where("n = gain").drop("n"), "taken_searches")
         taken.append(won)
-        left = written(left.join(best.join(won.select("market", "search"), ["market", "search"]).select(*READING), READING, "left_anti"), "missing_readings")
+        # written first, so that Spark can split the rows of a good that very many searches list
+        held = written(best.join(won.select("market", "search"), ["market", "search"]).select(*READING), "held_readings")
+        left = written(left.join(held, READING, "left_anti"), "missing_readings")
         most = left.groupBy("market", "search").agg(F.count("*").alias("gain")).groupBy("market").agg(F.max("gain").alias("most"))
-        held = (reduce(DataFrame.unionByName, taken).join(most, "market", "left").where("most is null or gain >= most")
+        sums = (reduce(DataFrame.unionByName, taken).join(most, "market", "left").where("most is null or gain >= most")
                 .groupBy("market").agg(F.sum("gain").alias("held")).collect())
-        wanted = {m: n for m, n in wanted.items() if n > {r.market: r.held for r in held}.get(m, 0)}
+        wanted = {m: n for m, n in wanted.items() if n > {r.market: r.held for r in sums}.get(m, 0)}
         left = left.where(F.col("market").isin(list(wanted)))
     return reduce(DataFrame.unionByName, taken) if taken else readings.select("market", "search", F.lit(0).cast("long").alias("gain"))
 
