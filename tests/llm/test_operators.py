@@ -404,6 +404,20 @@ def test_only_affected_shards_are_written(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/new").count() == 3
 
 
+def test_resharding_rewrites_the_shards_that_change(spark):
+    # shard 2 has its share already, 0 gives half of its rows to 1
+    docs = frame(spark, [(i, "x" * 92, None, None) for i in range(600)])
+    old = F.when(F.col("doc_id") < 400, 0).otherwise(2)
+    done = reshard.reshard(docs, old, 3)
+    rows = done.withColumn("file", F.input_file_name()).toPandas()
+    assert sorted(rows["doc_id"]) == list(range(600)) and set(rows["text"]) == {"x" * 92}
+    changed = rows[rows["shard"] != rows["old_shard"]]
+    affected = {*changed["shard"], *changed["old_shard"]}
+    assert {0, 1} <= affected
+    for shard, file in zip(rows["shard"], rows["file"], strict=True):
+        assert (f"/shard={shard}/" in file) == (shard in affected)
+
+
 def test_empty_tables(spark):
     docs, labels = frame(spark, []), spark.createDataFrame([], "doc_id long, quality int")
     stats = quality.document_statistics(docs)
