@@ -116,7 +116,8 @@ def explode_goods(answers: DataFrame, keep=("market", "run_id", "request")) -> D
         string("u").alias("_url"))
     return staged.select(
         *keep, "good_id", "title",
-        F.when(items, F.col("_price")).otherwise(major_units(F.col("_price"))).alias("price_from"),
+        # exploding keeps a later filter on the price from repeating all the stages
+        F.explode(F.array(F.when(items, F.col("_price")).otherwise(major_units(F.col("_price"))))).alias("price_from"),
         F.when(items, F.col("_url")).otherwise(
             product_url(F.col("product_url_template"), F.col("good_id"))).alias("url"))
 

@@ -22,6 +22,7 @@ from pricewatch.operators.runs import in_runs
 from pricewatch.schemas import RESPONSES
 from pricewatch.sources.history_store import _exists
 from pricewatch.sources.partitions import read_partitions, replace_partitions
+from pricewatch.sources.tables import written
 
 RESPONSE_COLUMNS = [f.name for f in RESPONSES.fields]
 SNAPSHOT_SCHEMA = ("market string, run_id int, chat_id string, good_id string, title string, "
@@ -50,7 +51,7 @@ class StreamingSnapshot:
         markets, request_files = self.load_inputs()
         subs = U.load_subscriptions(request_files, markets)[0]
         bucket = F.pmod(F.hash("request"), F.lit(self.buckets))
-        new = R.ingest_responses(batch.select(*RESPONSE_COLUMNS)).withColumn("bucket", bucket).checkpoint(eager=True)
+        new = written(R.ingest_responses(batch.select(*RESPONSE_COLUMNS)).withColumn("bucket", bucket), "new_answers")
         # small: a row per market, run and bucket in the batch; failed answers change nothing
         touched = new.select(*PLACE).distinct()
         places = touched.collect()
@@ -64,7 +65,7 @@ class StreamingSnapshot:
                      .join(touched, PLACE, "left_semi"))
             merged = R.ingest_responses(prior.select(*RESPONSE_COLUMNS).unionByName(merged))
         # the merged answers replace the partitions they were read from
-        merged = merged.select(*RESPONSE_COLUMNS).checkpoint(eager=True)
+        merged = written(merged.select(*RESPONSE_COLUMNS), "merged_answers")
         replace_partitions(merged.withColumn("bucket", bucket), touched, self.answers)
         # hits carry no search, so each bucket's are taken from the answers with it
         hits = N.priced_hits(N.flatten_goods(merged, subs, markets, keep=["request"])).withColumn("bucket", bucket).drop("request")
