@@ -29,6 +29,7 @@ from pricewatch.operators.runs import in_runs
 from pricewatch.operators.skew import salted_join
 from pricewatch.schemas import CHANGE_LOG_COLUMNS
 from pricewatch.sources.history_store import _exists
+from pricewatch.sources.partitions import by_partition
 from pricewatch.sources.tables import table_stream
 from pricewatch.streaming import state as S
 
@@ -70,7 +71,7 @@ class StreamingChangeLog:
         # by market and run inside the epoch, so the alert stage reads only its runs
         path = os.path.join(self.chats, f"batch_epoch={epoch}")
         if not _exists(self.spark, os.path.join(path, "_SUCCESS")):
-            (chats.select(*RUN_KEY, "chat_id").distinct().write.mode("overwrite")
+            (by_partition(chats.select(*RUN_KEY, "chat_id").distinct(), "market", "run_id").write.mode("overwrite")
              .partitionBy("market", "run_id").parquet(path))
 
     def start_reduce(self, observations: DataFrame, trigger: dict):

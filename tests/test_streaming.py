@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,16 @@ def test_state_never_forgets_a_good(spark):
     job.run_available(observation_stream(spark, inbox, max_files_per_trigger=1))
     got = sorted((r.run_id, r.price_from, r.price_to, r.avg_price) for r in job.change_log().collect())
     assert got == [(1, None, 100, None), (3, 100, 90, 100)]
+
+
+def test_chats_of_a_run_lie_together(spark, tmp_path):
+    # made up: six tasks with goods of two runs
+    seen = spark.range(0, 600, 1, 6).select(
+        F.lit("m").alias("market"), (F.col("id") % 2).cast("int").alias("run_id"), F.concat(F.lit("c"), "id").alias("chat_id"),
+        F.concat(F.lit("g"), F.col("id") % 50).alias("good_id"), F.lit(5).alias("price_from"), F.lit("t").alias("title"),
+        F.lit("u").alias("url"), F.lit("20260901").alias("load_date"), F.lit("10:00").alias("load_time"))
+    job = StreamingChangeLog(spark, str(tmp_path))
+    job._reduce_batch(seen, 0)
+    files = [f.parent.name for f in Path(job.chats).rglob("*.parquet") if f.is_file()]
+    assert sorted(files) == ["run_id=0", "run_id=1"]
+    assert spark.read.parquet(job.chats).count() == 600
