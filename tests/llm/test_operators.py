@@ -6,15 +6,16 @@ All texts, keys and vectors here are made up for the tests.
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricewatch.llm import (decontaminate, language, licenses, near_copies, packing, quality, reshard, secrets,
-                            substrings, vectors)
+                            substrings, tables, vectors)
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -99,6 +100,33 @@ def test_near_copies_equal_brute_force(spark, corpus, n, percent, monkeypatch):
     assert {r["id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_shared_parts_are_counted_in_more_tasks_where_there_are_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TASK_PARTS", 100)
+    rng = random.Random(3)
+    rows = [(i, [(rng.randrange(-600, 600), i % 5) for _ in range(i % 7)] + [(7777, 1)]) for i in range(300)]
+    sets = spark.createDataFrame(rows, "id long, parts array<struct<part: long, need: int>>").repartition(4)
+    counts = Counter(part for _, parts in rows for part, _ in parts)
+    shared = near_copies._shared_parts(sets)
+    assert shared.rdd.getNumPartitions() == sum(counts.values()) // 100 + 1
+    assert sorted(r["part"] for r in shared.collect()) == sorted(p for p, c in counts.items() if c > 1)
+    likely = near_copies._likely_parts(sets, shared).collect()
+    assert sorted(map(tuple, likely)) == sorted((i, p, need) for i, parts in rows for p, need in parts if counts[p] > 1)
+
+
+def test_texts_go_to_python_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    with tables.text_batches(spark):
+        found = [r["n"] for r in spark.range(0, 5000, 1, 1).mapInArrow(rows, "n long").collect()]
+    assert sum(found) == 5000 and max(found) <= tables.TEXT_ROWS
+    assert spark.conf.get(key) == before
+
+
 def test_search_finds_the_same_components_as_all_pairs():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 60, 60, np.uint64)
